@@ -4,6 +4,7 @@
 from meterline.functions.columns import (
     bucket_upper_bound,
     duration_micros,
+    floor_div,
     format_statistic,
     hour_of_day,
     pickup_date,
@@ -26,6 +27,7 @@ __all__ = [
     "bucket_upper_bound",
     "default_value",
     "duration_micros",
+    "floor_div",
     "format_statistic",
     "hour_of_day",
     "parse_header",

@@ -80,14 +80,17 @@ def render_line(key: ColumnOrName, value: ColumnOrName, sep: str = " ") -> Colum
     return F.concat_ws(sep, col(key).cast("string"), col(value).cast("string"))
 
 
-def duration_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Seconds from ``start`` to ``end``, fractional, negative when end is earlier."""
-    return (F.unix_micros(col(end).cast("timestamp")) - F.unix_micros(col(start).cast("timestamp"))) / F.lit(1_000_000.0)
+def duration_micros(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole microseconds from ``start`` to ``end`` (negative when end is
+    earlier).  On wall-clock (``timestamp_ntz``) values no time zone applies,
+    so a trip across a daylight-saving change keeps its real length."""
+    return F.timestamp_diff("MICROSECOND", col(start), col(end))
 
 
-def duration_micros(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Whole microseconds from ``start`` to ``end``."""
-    return F.unix_micros(col(end).cast("timestamp")) - F.unix_micros(col(start).cast("timestamp"))
+def floor_div(value: ColumnOrName, divisor: int) -> Column:
+    """Integer division rounding toward minus infinity, exact for ``bigint``."""
+    v = col(value)
+    return ((v - F.pmod(v, F.lit(divisor))) / F.lit(divisor)).cast("bigint")
 
 
 def null_safe_key(*cols: ColumnOrName) -> Column:
