@@ -81,7 +81,11 @@ def stored_schema(schemas: DataFrame, name: str, version: int, name_col: str = "
     return schema_from_json(rows[0][0])
 
 
-def read_with_stored_schema(spark: SparkSession, path: str, schema: T.StructType | None,
+def read_with_stored_schema(spark: SparkSession, path: str, registry: DataFrame, name: str, version: int,
                             format: str = "json") -> DataFrame:
-    """Reads with the stored schema when there is one, else with inference."""
-    return read_table(spark, path, format, schema=schema)
+    """Reads ``path`` with the schema stored in ``registry`` under ``name``
+    and ``version``: exactly its fields, in its order and types (keys the
+    schema lacks are dropped, its fields missing from a record are null).
+    When the stored text is not a valid schema, or there is none, the reason
+    is logged and the types are inferred instead."""
+    return read_table(spark, path, format, schema=stored_schema(registry, name, version))

@@ -1,0 +1,52 @@
+"""Result tables written from streaming micro-batches.
+
+Streaming aggregates are written through ``foreachBatch``.  Each micro-batch
+writes a complete new version of its result table into a folder named after
+the batch id, and readers take the newest version whose write committed
+(Spark's ``_SUCCESS`` marker).  A batch that is replayed after a restart
+rewrites the same version from the same input, so the table never holds a
+partial or doubled batch, and readers never see a mix of two versions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+VERSION_PREFIX = "batch="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the committed versions under ``path``, ascending."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(VERSION_PREFIX):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                versions.append(int(name[len(VERSION_PREFIX):]))
+    return sorted(versions)
+
+
+def version_path(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/{VERSION_PREFIX}{batch_id}"
+
+
+def read_latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed version (older than batch ``before`` if given)."""
+    versions = [v for v in committed_versions(spark, path) if before is None or v < before]
+    return spark.read.parquet(version_path(path, versions[-1])) if versions else None
+
+
+def write_version(df: DataFrame, path: str, batch_id: int, num_files: int | None = None) -> None:
+    """Writes one complete version of the table for ``batch_id``."""
+    out = df.coalesce(num_files) if num_files else df
+    out.write.mode("overwrite").parquet(version_path(path, batch_id))
