@@ -74,6 +74,16 @@ def conform_trip_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
                              workspace.fresh_path(spark, "trip_feed_quarantine"))
 
 
+def trip_feed_quarantine_job(spark: SparkSession, data_dir: str, spec: str = FEED_SPEC,
+                             as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Feed rows with at least one malformed cell: their original text and
+    the names of the malformed columns in spec order (``malformed_columns``).
+    Together with :func:`conform_trip_feed`'s valid rows they make up the
+    whole feed."""
+    feed, declared = _feed_and_spec(spark, data_dir, spec)
+    return split_malformed(feed, declared, as_of)[1]
+
+
 def trip_feed_parse_errors_job(spark: SparkSession, data_dir: str, spec: str = FEED_SPEC) -> DataFrame:
     """Null and malformed cell counts per feed column."""
     feed, declared = _feed_and_spec(spark, data_dir, spec)
@@ -131,6 +141,7 @@ __all__ = [
     "conform_trip_feed_job",
     "parse_typed_columns_job",
     "trip_feed_parse_errors_job",
+    "trip_feed_quarantine_job",
     "upsert_trip_feed",
     "upsert_trip_feed_job",
     "zones_typed_job",
