@@ -161,57 +161,54 @@ def zone_profile_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_profile_clusters(load(spark, data_dir, "trips"))
 
 
-# Spread of a normal distribution per unit of median absolute deviation.
-MAD_TO_SIGMA = 1.4826
+# Spread of a normal distribution per unit of interquartile range.
+IQR_TO_SIGMA = 1 / 1.349
 # Trips scoring above this many robust standard deviations are flagged.
 OUTLIER_SCORE = 6.0
-# Smallest group that gets its own zone-level expectation.
+# Fewest trips a zone pair needs for its own fare level.
 MIN_GROUP = 30
+# Rank accuracy of the quantile sketches.
+SKETCH_ACCURACY = 1_000
 
 
 def fare_outlier_scores(trips: DataFrame, threshold: float = OUTLIER_SCORE, min_group: int = MIN_GROUP) -> DataFrame:
     """Scores each trip's fare against trips alike in distance (whole-mile
-    bucket), duration (5-minute bucket) and pickup and dropoff zone.
-
-    The expected fare is the group's median and the spread its median
-    absolute deviation, both from mergeable quantile sketches (so a busy
-    group never gathers in one task).  Groups with fewer than ``min_group``
-    trips fall back to the distance and duration group alone.  ``score`` is
-    the absolute difference in robust standard deviations; trips above
-    ``threshold`` are flagged.
+    bucket), duration (5-minute bucket) and zones.
+
+    Per distance and duration bucket the expected fare is the median and the
+    spread the interquartile range, both from one pass of mergeable quantile
+    sketches.  Per pickup and dropoff zone pair with at least ``min_group``
+    trips, the median ratio of fare to its bucket's median scales both (a
+    pair that is always dearer is not unusual).  Bucket and pair tables are
+    bounded by the number of buckets and of zone pairs, and are broadcast
+    behind a size check.  ``score`` is the absolute difference in robust
+    standard deviations; trips above ``threshold`` are flagged.
     """
     base = trips.select(
         "*",
         truncate_bucket("trip_distance").alias("g_distance"),
         F.floor(duration_micros(PICKUP, DROPOFF) / F.lit(5 * MICROS_PER_MINUTE)).cast("bigint").alias("g_duration"))
-    fine_keys = ["g_distance", "g_duration", "PULocationID", "DOLocationID"]
-    coarse_keys = ["g_distance", "g_duration"]
-
-    def stats(keys: list[str], prefix: str) -> DataFrame:
-        """Per group: size, median fare and median absolute deviation, with
-        the group keys as ``_k_<key>`` columns."""
-        med = base.groupBy(*keys).agg(
-            F.count("fare_amount").alias(f"{prefix}_n"),
-            F.percentile_approx("fare_amount", 0.5, 1000).alias(f"{prefix}_median"),
-        ).select(*[F.col(k).alias(f"_k_{k}") for k in keys], f"{prefix}_n", f"{prefix}_median")
-        med_b = F.broadcast(med) if fits_broadcast(med) else med
-        dev = base.join(med_b, [base[k].eqNullSafe(med_b[f"_k_{k}"]) for k in keys]).select(
-            *[F.col(f"_k_{k}").alias(f"_j_{k}") for k in keys],
-            F.abs(F.col("fare_amount") - F.col(f"{prefix}_median")).alias("dev"))
-        mad = dev.groupBy(*[f"_j_{k}" for k in keys]).agg(F.percentile_approx("dev", 0.5, 1000).alias(f"{prefix}_mad"))
-        joined = med.join(mad, [med[f"_k_{k}"].eqNullSafe(mad[f"_j_{k}"]) for k in keys], "left")
-        return joined.drop(*[f"_j_{k}" for k in keys])
-
-    def attach(df: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-        t = F.broadcast(table) if fits_broadcast(table) else table
-        cond = [df[k].eqNullSafe(t[f"_k_{k}"]) for k in keys]
-        return df.join(t, cond, "left").drop(*[f"_k_{k}" for k in keys])
-
-    scored = attach(attach(base, stats(fine_keys, "fine"), fine_keys), stats(coarse_keys, "coarse"), coarse_keys)
-    use_fine = F.col("fine_n") >= min_group
-    expected = F.when(use_fine, F.col("fine_median")).otherwise(F.col("coarse_median"))
-    mad = F.when(use_fine, F.col("fine_mad")).otherwise(F.col("coarse_mad"))
-    spread = F.greatest(F.lit(MAD_TO_SIGMA) * mad, F.lit(1.0))
+    buckets = base.groupBy("g_distance", "g_duration").agg(
+        F.percentile_approx("fare_amount", [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias("q")
+    ).select(F.col("g_distance").alias("b_distance"), F.col("g_duration").alias("b_duration"),
+             F.col("q")[1].alias("bucket_median"),
+             ((F.col("q")[2] - F.col("q")[0]) * F.lit(IQR_TO_SIGMA)).alias("bucket_sigma"))
+    buckets = F.broadcast(buckets) if fits_broadcast(buckets) else buckets
+    in_bucket = base.join(buckets, base["g_distance"].eqNullSafe(buckets["b_distance"])
+                          & base["g_duration"].eqNullSafe(buckets["b_duration"]), "left")
+
+    ratio = F.when(F.col("bucket_median") > 0, F.col("fare_amount") / F.col("bucket_median"))
+    pairs = (in_bucket.groupBy("PULocationID", "DOLocationID")
+             .agg(F.count(ratio).alias("pair_n"), F.percentile_approx(ratio, 0.5, SKETCH_ACCURACY).alias("pair_factor"))
+             .where((F.col("pair_n") >= min_group) & (F.col("pair_factor") > 0))
+             .select(F.col("PULocationID").alias("p_pickup"), F.col("DOLocationID").alias("p_dropoff"), "pair_factor"))
+    pairs = F.broadcast(pairs) if fits_broadcast(pairs) else pairs
+    scored = in_bucket.join(pairs, in_bucket["PULocationID"].eqNullSafe(pairs["p_pickup"])
+                            & in_bucket["DOLocationID"].eqNullSafe(pairs["p_dropoff"]), "left")
+
+    factor = F.coalesce(F.col("pair_factor"), F.lit(1.0))
+    expected = F.col("bucket_median") * factor
+    spread = F.greatest(F.col("bucket_sigma") * factor, F.lit(1.0))
     score = F.abs(F.col("fare_amount") - expected) / spread
     return scored.select(*trips.columns, expected.alias("expected_fare"), score.alias("score"),
                          (score > threshold).alias("is_outlier"))
