@@ -8,6 +8,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.functions import declared_types as d
 from meterline.operators.conform import (
     add_default_columns,
     conform_to_schema,
@@ -146,3 +147,100 @@ __all__ = [
     "upsert_trip_feed_job",
     "zones_typed_job",
 ]
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# The headers of spec 'trip_feed_v1' in position order, and the columns the
+# trip feed holds, as the DuckDB statements below state their results.
+FEED_V1_HEADERS = [
+    "trip_ref STRING", "vendor_code BYTE", "pickup_time TIMESTAMP", "dropoff_time TIMESTAMP",
+    "passenger_count SMALLINT", "trip_distance REAL", "pickup_zone INT", "dropoff_zone integer",
+    "payment_type TINYINT", "fare_amount DECIMAL(8,2)", "tip_amount decimal(8,2)", "total_amount  DOUBLE",
+    "store_and_fwd BOOLEAN", "sent_at TIMESTAMP", "driver_note TEXT", "service_date DATE", "shared_ride BOOLEAN",
+    "airport_fee FLOAT", "raw_payload BINARY", "batch_no BIGINT", "surcharge_total NUMERIC",
+]
+FEED_COLUMNS = ["trip_ref", "vendor_code", "pickup_time", "dropoff_time", "passenger_count", "trip_distance",
+                "pickup_zone", "dropoff_zone", "payment_type", "fare_amount", "tip_amount", "total_amount",
+                "store_and_fwd", "sent_at", "driver_note"]
+
+
+def _duck_typed(name: str, type_word: str) -> str | None:
+    """DuckDB expression typing text column ``name``; None for text."""
+    dtype = d.spark_type(type_word)
+    c = f'"{name}"'
+    ints = {"tinyint": "TINYINT", "smallint": "SMALLINT", "int": "INTEGER", "bigint": "BIGINT"}
+    simple = dtype.simpleString()
+    if simple == "string":
+        return None
+    if simple in ints:
+        return f"CASE WHEN regexp_full_match({c}, '{d.INTEGER_TEXT[1:-1]}') THEN TRY_CAST({c} AS {ints[simple]}) END"
+    if simple in ("float", "double"):
+        target = "REAL" if simple == "float" else "DOUBLE"
+        return f"CASE WHEN regexp_full_match({c}, '{d.FLOAT_TEXT[1:-1]}') THEN TRY_CAST({c} AS {target}) END"
+    if simple.startswith("decimal"):
+        return f"CASE WHEN regexp_full_match({c}, '{d.DECIMAL_TEXT[1:-1]}') THEN TRY_CAST({c} AS {simple.upper()}) END"
+    if simple == "boolean":
+        yes = ", ".join(f"'{w}'" for w in d.TRUE_WORDS)
+        no = ", ".join(f"'{w}'" for w in d.FALSE_WORDS)
+        return f"CASE WHEN lower({c}) IN ({yes}) THEN true WHEN lower({c}) IN ({no}) THEN false END"
+    if simple == "date":
+        return f"CASE WHEN regexp_full_match({c}, '{d.DATE_TEXT[1:-1]}') THEN TRY_CAST({c} AS DATE) END"
+    if simple == "timestamp":
+        return f"CASE WHEN regexp_full_match({c}, '{d.TIMESTAMP_TEXT[1:-1]}') THEN TRY_CAST({c} AS TIMESTAMP) END"
+    if simple == "binary":
+        return f"encode({c})"
+    raise ValueError(simple)
+
+
+def _duck_default(type_word: str) -> str:
+    simple = d.spark_type(type_word).simpleString()
+    as_of = DEFAULT_AS_OF.strftime("%Y-%m-%d %H:%M:%S")
+    return {
+        "boolean": "false", "tinyint": "CAST(0 AS TINYINT)", "smallint": "CAST(0 AS SMALLINT)",
+        "int": "CAST(0 AS INTEGER)", "bigint": "CAST(0 AS BIGINT)", "float": "CAST(0 AS REAL)",
+        "double": "CAST(0 AS DOUBLE)", "date": f"CAST(TIMESTAMP '{as_of}' AS DATE)",
+        "timestamp": f"TIMESTAMP '{as_of}'", "binary": "''::BLOB", "string": "''",
+    }.get(simple, f"CAST(0 AS {simple.upper()})")
+
+
+def _spec():
+    return [d.parse_header(h) for h in FEED_V1_HEADERS]
+
+
+def _typed_select(name: str, word: str) -> str:
+    expr = _duck_typed(name, word)
+    return f'{expr or chr(34) + name + chr(34)} AS "{name}"'
+
+
+_TYPED = ", ".join(_typed_select(h.name, h.type_word) for h in _spec() if h.name in FEED_COLUMNS)
+_DEFAULTS = ", ".join(f'{_duck_default(h.type_word)} AS "{h.name}"' for h in _spec() if h.name not in FEED_COLUMNS)
+_CONFORMED = ", ".join(_typed_select(h.name, h.type_word) if h.name in FEED_COLUMNS
+                       else f'{_duck_default(h.type_word)} AS "{h.name}"' for h in _spec())
+_BAD = [(h.name, f'("{h.name}" IS NOT NULL AND {_duck_typed(h.name, h.type_word)} IS NULL)')
+        for h in _spec() if h.name in FEED_COLUMNS and _duck_typed(h.name, h.type_word)]
+
+# DuckDB statement of the feed typed by spec trip_feed_v1 (lenient).
+PARSE_TYPED_COLUMNS_SQL = f"SELECT {_TYPED} FROM trip_feed"
+# DuckDB statement of the feed with the spec's missing columns defaulted.
+ADD_DEFAULT_COLUMNS_SQL = f"SELECT *, {_DEFAULTS} FROM trip_feed"
+# DuckDB statement of the feed conformed to spec trip_feed_v1.
+CONFORM_TO_SCHEMA_SQL = f"SELECT {_CONFORMED} FROM trip_feed"
+# DuckDB statement of the conformed feed rows without a malformed cell.
+CONFORM_TRIP_FEED_SQL = (f"SELECT {_CONFORMED} FROM trip_feed WHERE NOT ("
+                         + " OR ".join(b for _, b in _BAD) + ")")
+# DuckDB statement of the quarantined feed rows and their malformed columns.
+TRIP_FEED_QUARANTINE_SQL = (
+    "SELECT * FROM (SELECT *, list_filter(["
+    + ", ".join(f"CASE WHEN {b} THEN '{n}' END" for n, b in _BAD)
+    + "], lambda x: x IS NOT NULL) AS malformed_columns FROM trip_feed) WHERE len(malformed_columns) > 0")
+# DuckDB statement of the per-column null and malformed cell counts.
+TRIP_FEED_PARSE_ERRORS_SQL = " UNION ALL ".join(
+    f"SELECT '{h.name}' AS column_name, '{h.type_word}' AS declared_type, "
+    f'count(*) FILTER (WHERE "{h.name}" IS NULL) AS null_cells, '
+    + (f"count(*) FILTER (WHERE {dict(_BAD)[h.name]}) AS malformed_cells" if h.name in dict(_BAD)
+       else "CAST(0 AS BIGINT) AS malformed_cells")
+    + " FROM trip_feed"
+    for h in _spec() if h.name in FEED_COLUMNS)
+# DuckDB statement of the zone lookup typed by spec zones_v1.
+ZONES_TYPED_SQL = ("SELECT CASE WHEN regexp_full_match(LocationID, '[+-]?[0-9]+') THEN TRY_CAST(LocationID AS INTEGER) END "
+                   "AS LocationID, Borough, Zone, service_zone FROM zones")

@@ -21,3 +21,7 @@ def repartition_by_rows_job(spark: SparkSession, data_dir: str,
                             rows_per_part: int = DEFAULT_ROWS_PER_PARTITION) -> DataFrame:
     return rewrite_by_rows(spark, load(spark, data_dir, "trips"), workspace.fresh_path(spark, "trips_by_rows"),
                            rows_per_part)
+
+
+# DuckDB statement of the rewritten table's rows (all of trips, repeats kept).
+REPARTITION_BY_ROWS_SQL = "SELECT * FROM trips"

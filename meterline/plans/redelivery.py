@@ -284,6 +284,27 @@ def validate_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
                           workspace.fresh_path(spark, "trips_validated"))
 
 
+# DuckDB statement of the failing records and their reasons.
+VALIDATE_TRIPS_SQL = f"""
+WITH keys AS (
+  SELECT DISTINCT TRY_CAST(regexp_replace(LocationID, '^\\s+|\\s+$', '', 'g') AS BIGINT) AS zone_key FROM zones
+  WHERE regexp_full_match(regexp_replace(LocationID, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+')
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY {_TRIP_COLUMNS}) AS copy_no FROM trips
+), checked AS (
+  SELECT n.*, list_filter([
+    CASE WHEN tpep_pickup_datetime IS NULL OR tpep_pickup_datetime < TIMESTAMP '2026-03-01 00:00:00'
+              OR tpep_pickup_datetime >= TIMESTAMP '2026-04-01 00:00:00' THEN 'pickup_outside_span' END,
+    CASE WHEN tpep_dropoff_datetime < tpep_pickup_datetime THEN 'dropoff_before_pickup' END,
+    CASE WHEN trip_distance IS NULL OR isnan(trip_distance) OR trip_distance < 0 OR trip_distance > 1000
+         THEN 'bad_distance' END,
+    CASE WHEN PULocationID IS NULL OR k.zone_key IS NULL THEN 'unknown_pickup_zone' END,
+    CASE WHEN copy_no > 1 THEN 'repeat' END], lambda x: x IS NOT NULL) AS reasons
+  FROM numbered n LEFT JOIN keys k ON CAST(n.PULocationID AS BIGINT) = k.zone_key
+)
+SELECT {_TRIP_COLUMNS}, reasons FROM checked WHERE len(reasons) > 0
+"""
+
 __all__ = [
     "WINDOW_END",
     "WINDOW_START",

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from meterline.plans import feed, redelivery, reports, trip_stats
+from meterline.plans import distributions, feed, layout, redelivery, reports, trip_stats
 from tests.helpers import assert_same_rows
 
 ORDERED = object()
@@ -18,9 +18,14 @@ CASES = [
 ] + [
     (redelivery, name[: -len("_SQL")].lower())
     for name in sorted(dir(redelivery)) if name.endswith("_SQL") and not name.startswith("_")
-] + [(feed, "upsert_trip_feed")]
+] + [
+    (feed, name[: -len("_SQL")].lower())
+    for name in sorted(dir(feed)) if name.endswith("_SQL") and not name.startswith("_")
+] + [(layout, "repartition_by_rows")]
+
+CASES += [(distributions, "distance_percentiles_by_zone"), (distributions, "heavy_hitter_zones")]
 
-UNORDERED_NAMES = {"dedupe_trips", "except_distinct", "reconcile_redelivery", "symmetric_difference", "table_diff",
+UNORDERED_NAMES = {"repartition_by_rows", "conform_trip_feed", "trip_feed_quarantine", "dedupe_trips", "except_distinct", "reconcile_redelivery", "symmetric_difference", "table_diff",
                    "upsert_trip_feed", "validate_trips", "amount_consistency_check"}
 
 
