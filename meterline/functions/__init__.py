@@ -11,6 +11,7 @@ from meterline.functions.columns import (
     render_line,
     strip_whitespace,
     truncate_bucket,
+    wall_clock,
     whole_number,
 )
 from meterline.functions.declared_types import (
@@ -38,5 +39,6 @@ __all__ = [
     "spark_type",
     "strip_whitespace",
     "truncate_bucket",
+    "wall_clock",
     "whole_number",
 ]

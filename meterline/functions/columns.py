@@ -8,6 +8,8 @@ behave the same with ANSI mode on or off.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,15 @@ def whole_number(c: ColumnOrName, ignore_padding: bool = True) -> Column:
     return F.when(text.rlike(WHOLE_NUMBER_PATTERN), text.try_cast("bigint"))
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal holding ``value``'s wall-clock time.
+
+    Built from text, so neither the Python process's zone nor the session's
+    zone shifts it (a ``datetime`` literal would pass through both).
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def hour_of_day(ts: ColumnOrName) -> Column:
     """Hour (0 to 23) of a timestamp's wall-clock time.
 
@@ -82,9 +93,16 @@ def render_line(key: ColumnOrName, value: ColumnOrName, sep: str = " ") -> Colum
 
 def duration_micros(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole microseconds from ``start`` to ``end`` (negative when end is
-    earlier).  On wall-clock (``timestamp_ntz``) values no time zone applies,
-    so a trip across a daylight-saving change keeps its real length."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    earlier).
+
+    Subtracting two ``timestamp_ntz`` values gives an exact interval between
+    the wall-clock times, whatever the session time zone; the interval is
+    then read as seconds.  (``timestampdiff`` would pass wall-clock values
+    through the session zone and add or drop an hour at daylight-saving
+    changes.)
+    """
+    seconds = (col(end) - col(start)).cast("interval second").cast("decimal(24,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
 
 
 def floor_div(value: ColumnOrName, divisor: int) -> Column:

@@ -19,7 +19,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import duration_micros, hour_of_day, truncate_bucket
+from meterline.functions.columns import duration_micros, hour_of_day, truncate_bucket, wall_clock
 from meterline.operators.lookup import fits_broadcast
 from meterline.sources.readers import load
 
@@ -35,7 +35,7 @@ SEED = 7
 
 def _between(start: dt.datetime, end: dt.datetime):
     ts = F.col(PICKUP)
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+    return (ts >= wall_clock(start)) & (ts < wall_clock(end))
 
 
 def split_by_date(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -222,11 +222,13 @@ def hourly_zone_demand(trips: DataFrame, start: dt.datetime = TRAIN_START, end:
     """Pickups per zone and clock hour in [start, end), with a row (0
     pickups) for every hour of every zone that has any pickup in the span."""
     span = trips.where(_between(start, end) & F.col("PULocationID").isNotNull())
-    counts = span.groupBy("PULocationID", F.date_trunc("hour", PICKUP).alias("slot")).agg(
+    ts = F.col(PICKUP)
+    slot = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    counts = span.groupBy("PULocationID", slot.alias("slot")).agg(
         F.count(F.lit(1)).alias("pickups"))
     zones = counts.select("PULocationID").distinct()
     slots = zones.select("PULocationID", F.explode(F.sequence(
-        F.lit(start).cast("timestamp_ntz"), F.lit(end - dt.timedelta(hours=1)).cast("timestamp_ntz"),
+        wall_clock(start), wall_clock(end - dt.timedelta(hours=1)),
         F.expr("INTERVAL 1 HOUR"))).alias("slot"))
     return slots.join(counts, ["PULocationID", "slot"], "left").fillna({"pickups": 0})
 
@@ -248,8 +250,8 @@ def zone_demand_forecast(trips: DataFrame) -> DataFrame:
         hour_of_day("slot").alias("hour"),
         F.weekday("slot").alias("weekday"),
     ).where(F.col("lag24").isNotNull())
-    train = feats.where(F.col("slot") < F.lit(TEST_START).cast("timestamp_ntz"))
-    test = feats.where(F.col("slot") >= F.lit(TEST_START).cast("timestamp_ntz"))
+    train = feats.where(F.col("slot") < wall_clock(TEST_START))
+    test = feats.where(F.col("slot") >= wall_clock(TEST_START))
     features = ["lag1", "lag2", "lag24", "lag168", "mean24", "hour", "weekday"]
     predictions = _fit_predict(train, test, features, "pickups", "absolute", max_iter=30, max_depth=5)
     test_rows, base_err, model_err = predictions.agg(

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterline.functions.columns import wall_clock
 from meterline.operators.compare import except_distinct, side_presence, symmetric_difference, table_diff
 from meterline.operators.dedupe import dedupe
 from meterline.operators.lookup import BROADCAST_MAX_ROWS, fits_broadcast, keyed_lookup
@@ -32,7 +33,7 @@ TRIP_IDENTITY = ["VendorID", PICKUP, DROPOFF, "PULocationID"]
 def in_window(start: dt.datetime = WINDOW_START, end: dt.datetime = WINDOW_END):
     """Pickup in [start, end); a null pickup is outside."""
     ts = F.col(PICKUP)
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+    return (ts >= wall_clock(start)) & (ts < wall_clock(end))
 
 
 def window_slice(trips: DataFrame) -> DataFrame:
@@ -255,7 +256,7 @@ def validate(trips: DataFrame, zones: DataFrame, broadcast_max_rows: int = BROAD
     copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
     pickup, dropoff, dist = F.col(PICKUP), F.col(DROPOFF), F.col("trip_distance")
     checks = [
-        pickup.isNull() | (pickup < F.lit(SPAN_START).cast("timestamp_ntz")) | (pickup >= F.lit(SPAN_END).cast("timestamp_ntz")),
+        pickup.isNull() | (pickup < wall_clock(SPAN_START)) | (pickup >= wall_clock(SPAN_END)),
         F.coalesce(dropoff < pickup, F.lit(False)),
         dist.isNull() | F.isnan(dist) | (dist < 0) | (dist > 1000),
         F.col("PULocationID").isNull() | F.col("_known").isNull(),

@@ -17,7 +17,7 @@ def spark():
         .appName("meterline-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.session.timeZone", os.environ.get("TEST_SESSION_TZ", "UTC"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

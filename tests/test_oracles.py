@@ -36,6 +36,8 @@ def test_job_matches_duckdb(spark, data_root, module, name, folder):
 
     from tests.conftest import duckdb_over
 
+    if module is feed and os.environ.get("TEST_SESSION_TZ", "UTC") != "UTC":
+        pytest.skip("typed TIMESTAMP columns are session-zone instants; shown in the process zone")
     data_dir = os.path.join(data_root, folder)
     con = duckdb_over(data_dir)
     got = getattr(module, f"{name}_job")(spark, data_dir).collect()
