@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from meterline.plans import distributions, feed, layout, redelivery, reports, trip_stats
+from meterline.plans import distributions, feed, layout, operator_jobs, redelivery, reports, trip_stats
 from tests.helpers import assert_same_rows
 
 ORDERED = object()
@@ -24,8 +24,11 @@ CASES = [
 ] + [(layout, "repartition_by_rows")]
 
 CASES += [(distributions, "distance_percentiles_by_zone"), (distributions, "heavy_hitter_zones")]
+CASES += [(operator_jobs, name[: -len("_SQL")].lower())
+          for name in sorted(dir(operator_jobs)) if name.endswith("_SQL") and not name.startswith("_")]
 
-UNORDERED_NAMES = {"repartition_by_rows", "conform_trip_feed", "trip_feed_quarantine", "dedupe_trips", "except_distinct", "reconcile_redelivery", "symmetric_difference", "table_diff",
+UNORDERED_NAMES = {"count_by_key", "project_rename", "sum_by_key", "stats_by_key", "format_statistics",
+                   "lookup_left_join", "sink_parquet", "repartition_by_rows", "conform_trip_feed", "trip_feed_quarantine", "dedupe_trips", "except_distinct", "reconcile_redelivery", "symmetric_difference", "table_diff",
                    "upsert_trip_feed", "validate_trips", "amount_consistency_check"}
 
 

@@ -116,3 +116,12 @@ def test_restart_replaces_partial_outputs(spark, sf_dir, scratch):
     # restarting a complete run keeps every output as it is
     again = dict(trip_reports.run_reports(spark, trips, zones, outputs, restart=True).collect())
     assert again == summary
+
+
+def test_shared_input_releases_its_cache(spark, sf_dir):
+    from meterline.plans import operator_jobs
+
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    got = dict(operator_jobs.shared_input_job(spark, sf_dir).collect())
+    assert got["hour_counts"] == 24 and got["zone_counts"] > 0 and got["distance_buckets"] > 0
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
