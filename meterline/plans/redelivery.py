@@ -271,8 +271,10 @@ def validate_trips(spark: SparkSession, trips: DataFrame, zones: DataFrame, outp
     validated table) and ``outcome=quarantine`` (records with reasons), and
     returns the quarantined records read back.
 
-    One pass and one write: both tables are folders of the same dataset, and
-    reading one prunes the other's files.
+    One pass and one write: ``<output>/outcome=valid`` is the validated
+    trips table and ``<output>/outcome=quarantine`` the quarantine table;
+    each folder reads as a table of its own, and reading the dataset with a
+    filter on ``outcome`` prunes the other folder's files.
     """
     checked = validate(trips, zones).withColumn(
         "outcome", F.when(F.size("reasons") == 0, F.lit("valid")).otherwise(F.lit("quarantine")))
