@@ -4,6 +4,8 @@ batch report, however the records were split."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,3 +86,25 @@ def test_stream_feed_upsert(spark, small_dir, scratch):
     rows = spark.read.parquet(f"{small_dir}/trip_feed.parquet")
     run = _run_with_restart(spark, rows, scratch, ts.stream_feed_upsert, parts=4, split=(2,))
     assert _same(ts.read_result(spark, run), feed.upsert_trip_feed(rows))
+
+
+def test_ingest_survives_a_batch_cut_short(spark, trips, scratch):
+    """The first attempt fails inside a micro-batch (tasks of the same batch
+    may already have written files); the restart must still leave every
+    record exactly once."""
+    landing, run = f"{scratch}/landing", ts.StreamRun(f"{scratch}/checkpoint", f"{scratch}/out")
+    _land(trips, landing, [0, 1, 2], 3)
+    doomed = sorted(f for f in os.listdir(landing) if f.endswith(".parquet"))[1]
+
+    @F.udf("boolean")
+    def fail_on(path):
+        if path.endswith(doomed):
+            raise RuntimeError("stopped during the write")  # a stop made up for the test
+        return True
+
+    stream = ts.file_stream(spark, landing, trips.schema, files_per_batch=3)
+    with pytest.raises(Exception):
+        ts.stream_ingest(stream.where(fail_on(F.input_file_name())), run)
+    assert not os.path.exists(f"{run.output}/_spark_metadata/0")  # the batch never committed
+    ts.stream_ingest(ts.file_stream(spark, landing, trips.schema, files_per_batch=3), run)
+    assert _same(spark.read.parquet(run.output), trips)
