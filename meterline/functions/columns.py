@@ -109,8 +109,3 @@ def floor_div(value: ColumnOrName, divisor: int) -> Column:
     """Integer division rounding toward minus infinity, exact for ``bigint``."""
     v = col(value)
     return ((v - F.pmod(v, F.lit(divisor))) / F.lit(divisor)).cast("bigint")
-
-
-def null_safe_key(*cols: ColumnOrName) -> Column:
-    """A struct of the given columns; structs compare nulls as equal in grouping."""
-    return F.struct(*[col(c) for c in cols])

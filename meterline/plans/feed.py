@@ -62,11 +62,7 @@ def conform_trip_feed(spark: SparkSession, feed: DataFrame, specs: DataFrame, va
     valid, quarantine = split_malformed(feed, declared_columns(specs, spec), as_of)
     write_parquet(valid, valid_path, num_files=None)
     write_parquet(quarantine, quarantine_path, num_files=None)
-    return load_folder(spark, valid_path)
-
-
-def load_folder(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return spark.read.parquet(valid_path)
 
 
 def conform_trip_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
