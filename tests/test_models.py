@@ -33,3 +33,9 @@ def test_outlier_scores_cover_every_trip(spark, small_dir):
     scored = models.fare_outlier_scores(trips)
     assert scored.count() == trips.count()
     assert scored.where(F.col("is_outlier")).count() < 0.2 * trips.count()
+
+
+def test_demand_forecast_beats_persistence(spark, sf_dir):
+    r = models.zone_demand_forecast_job(spark, sf_dir).first()
+    assert r.train_rows > 0 and r.test_rows > 0
+    assert r.model_mae < r.baseline_mae

@@ -108,3 +108,19 @@ def test_ingest_survives_a_batch_cut_short(spark, trips, scratch):
     assert not os.path.exists(f"{run.output}/_spark_metadata/0")  # the batch never committed
     ts.stream_ingest(ts.file_stream(spark, landing, trips.schema, files_per_batch=3), run)
     assert _same(spark.read.parquet(run.output), trips)
+
+
+def test_late_records_beyond_the_allowed_lateness_are_dropped(spark, scratch):
+    import datetime as dt
+
+    schema = "tpep_pickup_datetime timestamp_ntz, n int"
+    t = dt.datetime(2026, 3, 5)
+    landing, run = f"{scratch}/landing", ts.StreamRun(f"{scratch}/checkpoint", f"{scratch}/out")
+    first = spark.createDataFrame([(t.replace(hour=10), 1), (t.replace(hour=12, minute=10), 2)], schema)
+    second = spark.createDataFrame([(t.replace(hour=8), 3), (t.replace(hour=12, minute=20), 4)], schema)
+    for batch in (first, second):
+        batch.coalesce(1).write.mode("append").parquet(landing)
+        ts.stream_late_trip_drop(ts.file_stream(spark, landing, first.schema, files_per_batch=1), run,
+                                 lateness="2 hours")
+    got = {(r.window_start.hour, r.window_start.minute): r.trips for r in ts.read_result(spark, run).collect()}
+    assert got == {(10, 0): 1, (12, 0): 1, (12, 15): 1}
