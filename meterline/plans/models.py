@@ -2,7 +2,8 @@
 outliers.
 
 Training uses Spark ML estimators, which fit on the distributed rows
-(gradient-boosted trees and k-means aggregate statistics across partitions;
+(gradient-boosted trees, linear models and k-means aggregate statistics
+across partitions;
 nothing is collected to the driver but the fitted model).  Features are
 built with built-in expressions.  Train and test rows are split by pickup
 date, so a model is always judged on days it has not seen.
@@ -15,7 +16,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +64,8 @@ def trip_features(trips: DataFrame) -> DataFrame:
 
 
 def _fit_predict(train: DataFrame, test: DataFrame, features: list[str], label: str, loss: str,
-                 max_iter: int = 40, max_depth: int = 6) -> DataFrame:
+                 max_iter: int = 20, max_depth: int = 5) -> DataFrame:
+    """Fits gradient-boosted trees on ``train`` and predicts ``test``."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol=label, lossType=loss, maxIter=max_iter, maxDepth=max_depth,
                        seed=SEED, maxBins=64)
@@ -71,6 +73,16 @@ def _fit_predict(train: DataFrame, test: DataFrame, features: list[str], label:
     return model.transform(test)
 
 
+def _fit_predict_linear(train: DataFrame, test: DataFrame, features: list[str], label: str) -> DataFrame:
+    """Fits a linear model with Huber loss (robust to the label's long tail)
+    on ``train`` and predicts ``test``; each solver step is one pass over
+    the training rows."""
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
+    linear = LinearRegression(featuresCol="features", labelCol=label, loss="huber", maxIter=100)
+    model = Pipeline(stages=[assembler, linear]).fit(train)
+    return model.transform(test)
+
+
 def _summary(spark: SparkSession, train_rows: int, test_rows: int, names: tuple[str, str],
              scores: tuple[float, float]) -> DataFrame:
     """The one-row report: row counts and the two errors."""
@@ -107,8 +119,9 @@ def tip_amount_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_duration_model(trips: DataFrame) -> DataFrame:
-    """Predicts trip duration in minutes for plausible trips; reports the
-    test mean absolute error against always predicting the mean."""
+    """Predicts trip duration in minutes for plausible trips with a Huber
+    linear model; reports the test mean absolute error against always
+    predicting the mean."""
     minutes = duration_micros(PICKUP, DROPOFF) / F.lit(MICROS_PER_MINUTE)
     usable = trips.withColumn("duration_minutes", minutes).where(
         (F.col("trip_distance") > 0) & (F.col("trip_distance") <= 1000)
@@ -116,7 +129,7 @@ def trip_duration_model(trips: DataFrame) -> DataFrame:
     train, test = split_by_date(trip_features(usable))
     features = ["f_distance", "f_fare", "f_hour", "f_weekday", "f_pickup_zone", "f_dropoff_zone", "f_vendor",
                 "f_ratecode", "f_passengers"]
-    predictions = _fit_predict(train, test, features, "duration_minutes", "absolute")
+    predictions = _fit_predict_linear(train, test, features, "duration_minutes")
     return _evaluate(train, test, predictions, "duration_minutes", "mae", ("baseline_mae", "model_mae"))
 
 
