@@ -30,7 +30,7 @@ DAMPING = 0.85
 # Relative error allowed in every rank.
 TOLERANCE = 1e-6
 # Steps between convergence checks (each check checkpoints the ranks).
-CHECK_EVERY = 5
+CHECK_EVERY = 4
 # Upper limit on steps; the error bound is met long before on trip graphs.
 MAX_STEPS = 1_000
 
