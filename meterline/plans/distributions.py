@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import pickup_date, truncate_bucket
+from meterline.functions.columns import duration_micros, pickup_date, truncate_bucket
 from meterline.operators.percentiles import approx_percentiles, exact_percentiles
 from meterline.sources.readers import load
 
@@ -105,3 +105,32 @@ def sampled_distance_histogram(trips: DataFrame, fraction: float = 0.1, seed: in
 
 def sampled_distance_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampled_distance_histogram(load(spark, data_dir, "trips"))
+
+
+# Longest trip, in minutes, counted as a plausible travel time.
+MAX_TRAVEL_MINUTES = 24 * 60
+
+
+def zone_pair_travel_times(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Travel time in minutes per pickup and dropoff zone pair: the number
+    of trips with a plausible duration (above 0, at most a day) and the
+    estimated median and 90th percentile, each within ``n / accuracy`` ranks
+    of the exact one.
+
+    Quantile sketches merge in a partial aggregate, so a busy pair costs one
+    sketch per input partition rather than one task holding all its trips.
+    """
+    minutes = duration_micros(PICKUP, "tpep_dropoff_datetime") / F.lit(60_000_000.0)
+    usable = (trips.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
+              .select("PULocationID", "DOLocationID", minutes.alias("minutes"))
+              .where((F.col("minutes") > 0) & (F.col("minutes") <= MAX_TRAVEL_MINUTES)))
+    return (usable.groupBy("PULocationID", "DOLocationID")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.percentile_approx("minutes", [0.5, 0.9], accuracy).alias("q"))
+            .select("PULocationID", "DOLocationID", "trips",
+                    F.col("q")[0].alias("median_minutes"), F.col("q")[1].alias("p90_minutes"))
+            .orderBy("PULocationID", "DOLocationID"))
+
+
+def zone_pair_travel_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_pair_travel_times(load(spark, data_dir, "trips"))

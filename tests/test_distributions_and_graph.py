@@ -112,3 +112,22 @@ def test_zone_rank_on_trips(spark, sf_dir):
     nodes = sorted({v for p in pairs for v in p if v is not None})
     expected = _numpy_rank([p for p in pairs if None not in p], nodes)
     assert max(abs(got[v] - expected[v]) / expected[v] for v in nodes) <= 1e-6
+
+
+def test_zone_pair_travel_times_within_rank_bounds(spark, sf_dir):
+    trips = spark.read.parquet(f"{sf_dir}/trips.parquet")
+    got = {(r.PULocationID, r.DOLocationID): r for r in distributions.zone_pair_travel_times(trips).collect()}
+    minutes = defaultdict(list)
+    for r in trips.select("PULocationID", "DOLocationID", "tpep_pickup_datetime", "tpep_dropoff_datetime").collect():
+        if None in (r[0], r[1], r[2], r[3]):
+            continue
+        m = (r[3] - r[2]).total_seconds() / 60
+        if 0 < m <= 24 * 60:
+            minutes[(r[0], r[1])].append(m)
+    assert set(got) == set(minutes)
+    for pair, vs in minutes.items():
+        n = len(vs)
+        assert got[pair].trips == n
+        for p, est in ((0.5, got[pair].median_minutes), (0.9, got[pair].p90_minutes)):
+            at_or_below = sum(1 for v in vs if v <= est + 1e-9)
+            assert abs(at_or_below - p * n) <= 0.01 * n or abs(est - _nearest_rank(vs, p)) < 1e-6
