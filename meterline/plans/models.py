@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.columns import duration_micros, hour_of_day, truncate_bucket, wall_clock
 from meterline.operators.lookup import fits_broadcast
+from meterline.plans.workspace import shared_root
 from meterline.sources.readers import load
 
 PICKUP = "tpep_pickup_datetime"
@@ -263,10 +264,14 @@ def zone_demand_forecast(trips: DataFrame) -> DataFrame:
         hour_of_day("slot").alias("hour"),
         F.weekday("slot").alias("weekday"),
     ).where(F.col("lag24").isNotNull())
+    # one row per zone and hour: materialised once in the shared checkpoint
+    # folder, so the training passes do not recompute the lag windows
+    shared_root(trips.sparkSession)
+    feats = feats.checkpoint(eager=True)
     train = feats.where(F.col("slot") < wall_clock(TEST_START))
     test = feats.where(F.col("slot") >= wall_clock(TEST_START))
     features = ["lag1", "lag2", "lag24", "lag168", "mean24", "hour", "weekday"]
-    predictions = _fit_predict(train, test, features, "pickups", "absolute", max_iter=30, max_depth=5)
+    predictions = _fit_predict(train, test, features, "pickups", "absolute")
     test_rows, base_err, model_err = predictions.agg(
         F.count(F.lit(1)), F.avg(F.abs(F.col("pickups") - F.col("lag1"))),
         F.avg(F.abs(F.col("pickups") - F.col("prediction")))).first()
