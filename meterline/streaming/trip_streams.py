@@ -53,6 +53,9 @@ class StreamRun:
 
     checkpoint: str
     output: str
+    # Partitions of the operator state, fixed when the checkpoint is first
+    # used; None keeps the session's spark.sql.shuffle.partitions.
+    state_partitions: int | None = None
 
 
 def file_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = 1,
@@ -65,9 +68,19 @@ def file_stream(spark: SparkSession, landing: str, schema: T.StructType, files_p
     return reader.load(landing)
 
 
-def _run(writer, available_now: bool = True, processing_time: str | None = None) -> None:
+def _run(writer, run: StreamRun, spark: SparkSession, available_now: bool = True,
+         processing_time: str | None = None) -> None:
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    query = writer.start()
+    previous = None
+    if run.state_partitions:
+        # the query copies the setting when it starts; the session keeps its own
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(run.state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     try:
         query.awaitTermination()
     finally:
@@ -84,7 +97,8 @@ def _publish_complete(stream: DataFrame, run: StreamRun, finish, num_files: int
     def publish(batch: DataFrame, batch_id: int) -> None:
         tables.write_version(finish(batch), run.output, batch_id, num_files)
 
-    _run(stream.writeStream.outputMode("complete").option("checkpointLocation", run.checkpoint).foreachBatch(publish))
+    _run(stream.writeStream.outputMode("complete").option("checkpointLocation", run.checkpoint).foreachBatch(publish),
+         run, stream.sparkSession)
 
 
 def stream_hourly_counts(trips: DataFrame, run: StreamRun, time_col: str | None = None) -> None:
@@ -131,7 +145,8 @@ def stream_late_trip_drop(trips: DataFrame, run: StreamRun, lateness: str = "2 h
             previous.join(batch.select("window_start"), "window_start", "left_anti").unionByName(batch))
         tables.write_version(merged, run.output, batch_id, 1)
 
-    _run(counts.writeStream.outputMode("update").option("checkpointLocation", run.checkpoint).foreachBatch(merge))
+    _run(counts.writeStream.outputMode("update").option("checkpointLocation", run.checkpoint).foreachBatch(merge),
+         run, counts.sparkSession)
 
 
 def stream_dedupe_trips(trips: DataFrame, run: StreamRun, within: str | None = None) -> None:
@@ -149,7 +164,7 @@ def stream_dedupe_trips(trips: DataFrame, run: StreamRun, within: str | None = N
     else:
         deduped = trips.dropDuplicates()
     _run(deduped.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", run.checkpoint).option("path", run.output))
+         .option("checkpointLocation", run.checkpoint).option("path", run.output), run, deduped.sparkSession)
 
 
 def stream_ingest(trips: DataFrame, run: StreamRun) -> None:
@@ -160,7 +175,7 @@ def stream_ingest(trips: DataFrame, run: StreamRun) -> None:
     never visible and a replayed batch is not written twice.
     """
     _run(trips.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", run.checkpoint).option("path", run.output))
+         .option("checkpointLocation", run.checkpoint).option("path", run.output), run, trips.sparkSession)
 
 
 def stream_feed_upsert(feed: DataFrame, run: StreamRun, key: str = "trip_ref", version: str = "sent_at") -> None:
@@ -176,7 +191,7 @@ def stream_feed_upsert(feed: DataFrame, run: StreamRun, key: str = "trip_ref", v
         rows = batch if previous is None else previous.unionByName(batch.select(*previous.columns))
         tables.write_version(latest_per_key(rows, key, version), run.output, batch_id)
 
-    _run(feed.writeStream.option("checkpointLocation", run.checkpoint).foreachBatch(merge))
+    _run(feed.writeStream.option("checkpointLocation", run.checkpoint).foreachBatch(merge), run, feed.sparkSession)
 
 
 def read_result(spark: SparkSession, run: StreamRun) -> DataFrame | None:
