@@ -41,7 +41,7 @@ def _slice(batch: pa.RecordBatch, start: int, stop: int) -> tuple[pa.RecordBatch
 
 
 def map_texts(docs: DataFrame, keep: list[str], text: str, schema: T.StructType,
-              start: Callable[[], Callable[[list[str]], list]]) -> DataFrame:
+              start: Callable[[], Callable[[list[str]], list]], max_bytes: int = MAX_BYTES) -> DataFrame:
     """Computes columns from every text, beside the columns in ``keep``.
 
     ``start`` runs once per task and returns the function that turns a list
@@ -54,7 +54,7 @@ def map_texts(docs: DataFrame, keep: list[str], text: str, schema: T.StructType,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for part, texts in text_slices(batch):
+            for part, texts in text_slices(batch, max_bytes):
                 columns = [*part.columns[:-1], *work(texts)]
                 yield pa.RecordBatch.from_arrays(
                     [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, type=f.type)

@@ -24,6 +24,12 @@ BLOCK_BYTES = 8192
 WHITE_SPACE = " \t\n\v\f\r"
 
 
+def _packed(text: Column) -> Column:
+    for character in WHITE_SPACE:
+        text = F.replace(text, F.lit(character), F.lit(""))
+    return text
+
+
 def _blocks(text: Column, size: int) -> Column:
     """The UTF-8 bytes of a text in blocks; the empty text has one, empty."""
     octets = text.cast("binary")
@@ -44,7 +50,7 @@ def text_identities(docs: DataFrame, id: str = "doc_id", text: str = "text", blo
     whole = F.coalesce(F.col(text), F.lit(""))
     packed = docs.where(F.col(id).isNotNull()).select(
         F.col(id).alias("id"), F.char_length(whole).alias("length"),
-        F.translate(whole, WHITE_SPACE, "").alias("packed"))
+        _packed(whole).alias("packed"))
     cut = packed.select("id", "length", F.sha2(F.col("packed").cast("binary"), 256).alias("digest"),
                         _blocks(F.col("packed"), block_bytes).alias("blocks"))
     rows = cut.select("id", "length", "digest", F.size("blocks").alias("width"), F.posexplode("blocks").alias("place", "block"))
