@@ -113,9 +113,9 @@ def _best_two(left: np.ndarray, room: int) -> tuple[int, int]:
     if not len(sizes):
         return 0, 0
     at = np.searchsorted(sizes, np.minimum(sizes, room - sizes), side="right") - 1
-    second = np.where(at >= 0, sizes[at], 0)
+    second = np.where(at >= 0, sizes[np.maximum(at, 0)], 0)
     alone = (second == sizes) & (left[sizes] < 2)
-    second = np.where(alone, np.where(at >= 1, sizes[at - 1], 0), second)
+    second = np.where(alone, np.where(at >= 1, sizes[np.maximum(at - 1, 0)], 0), second)
     best = int(np.argmax(np.where(second > 0, sizes + second, 0)))
     return (int(sizes[best]), int(second[best])) if second[best] else (0, 0)
 
