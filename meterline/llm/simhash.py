@@ -101,6 +101,8 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     as many rows as there are fingerprints within reach of it, whatever the
     size of the corpus.
     """
+    spread = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = prints.repartition(spread, "fingerprint")  # few rows become very many
     half = max_bits // 2
     near = [flip for bits in range(half + 1) for flip in _flips(bits)]
     emitted = prints.select("fingerprint", F.lit(True).alias("near"), F.explode(F.lit(near)).alias("flip"))
