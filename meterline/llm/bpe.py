@@ -29,7 +29,7 @@ from meterline.llm.batches import map_texts
 from meterline.llm.tables import documents
 
 #: Chunks and words kept between batches; beyond that the memory starts anew.
-MEMORY_ENTRIES = 600_000
+MEMORY_ENTRIES = 300_000
 #: A rank after that of every merge.
 LAST = 1 << 60
 #: Marks a chunk with no space before it.

@@ -36,7 +36,7 @@ STEMS = range(4, 8)
 LEAST_CONTEXTS = 3
 LEAST_WEIGHT = 2.5
 MARGIN = 1.0
-MEMORY_WORDS = 500_000
+MEMORY_WORDS = 250_000
 
 WORD = re.compile(r"[^\W\d_]+|[.!?;:\n\"“”«»]")
 CLAUSE_END = set(".!?;\n")
