@@ -236,7 +236,7 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     """The same documents with personal data taken out of their texts, and
     ``n_chars``, where it is a column, counted anew.  Null texts stay null."""
     forms = learn_forms(docs)
-    schema = T.StructType([T.StructField("clean", T.StringType())])
+    schema = T.StructType([T.StructField("__clean", T.StringType())])
 
     def work(texts):
         found = []
@@ -247,7 +247,7 @@ def redact_documents(docs: DataFrame) -> DataFrame:
 
     others = [c for c in docs.columns if c != "text"]
     cleaned = map_texts(docs.withColumn("__null", F.col("text").isNull()), [*others, "__null"], "text", schema, lambda: work)
-    cleaned = cleaned.withColumn("text", F.when(~F.col("__null"), F.col("clean")))
+    cleaned = cleaned.withColumn("text", F.when(~F.col("__null"), F.col("__clean")))
     if "n_chars" in others:
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
