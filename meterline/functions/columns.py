@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Optional sign followed by digits: the only text accepted as a whole number.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def col(c: ColumnOrName) -> Column:

@@ -2,9 +2,8 @@
 
 The lookup's key is text (the zone list is read from CSV without typing), so
 it is read as a whole number in the join condition only; the lookup's own
-columns come out unchanged.  The lookup is broadcast only after a bounded
-count has shown it is small; a larger lookup is joined by Catalyst's
-ordinary shuffle join.  Callers aggregate the facts before joining, so the
+columns come out unchanged.  Spark chooses the join by the lookup's size in
+bytes, so building a report starts no job.  Callers aggregate the facts before joining, so the
 fact side is one row per key, whatever the skew of the raw rows.
 """
 
@@ -34,8 +33,7 @@ def keyed_lookup(lookup: DataFrame, key_col: str, alias: str = "_lookup_key") ->
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str = "LocationID",
-                how: str = "left", columns: list[str] | None = None,
-                broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                how: str = "left", columns: list[str] | None = None) -> DataFrame:
     """Joins each fact row to every lookup row whose key, read as a whole
     number, equals ``fact_key``.
 
@@ -46,7 +44,5 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key:
     keep = columns if columns is not None else lookup.columns
     dim = keyed_lookup(lookup.select(*dict.fromkeys([lookup_key, *keep])), lookup_key, "_lookup_key")
     dim = dim.where(F.col("_lookup_key").isNotNull()).select("_lookup_key", *keep)
-    if fits_broadcast(dim, broadcast_max_rows):
-        dim = F.broadcast(dim)
     joined = facts.join(dim, facts[fact_key].cast("bigint") == dim["_lookup_key"], how)
     return joined.drop("_lookup_key")

@@ -169,20 +169,20 @@ def _duck_typed(name: str, type_word: str) -> str | None:
     if simple == "string":
         return None
     if simple in ints:
-        return f"CASE WHEN regexp_full_match({c}, '{d.INTEGER_TEXT[1:-1]}') THEN TRY_CAST({c} AS {ints[simple]}) END"
+        return f"CASE WHEN regexp_full_match({c}, '{d.INTEGER_TEXT[1:-2]}') THEN TRY_CAST({c} AS {ints[simple]}) END"
     if simple in ("float", "double"):
         target = "REAL" if simple == "float" else "DOUBLE"
-        return f"CASE WHEN regexp_full_match({c}, '{d.FLOAT_TEXT[1:-1]}') THEN TRY_CAST({c} AS {target}) END"
+        return f"CASE WHEN regexp_full_match({c}, '{d.FLOAT_TEXT[1:-2]}') THEN TRY_CAST({c} AS {target}) END"
     if simple.startswith("decimal"):
-        return f"CASE WHEN regexp_full_match({c}, '{d.DECIMAL_TEXT[1:-1]}') THEN TRY_CAST({c} AS {simple.upper()}) END"
+        return f"CASE WHEN regexp_full_match({c}, '{d.DECIMAL_TEXT[1:-2]}') THEN TRY_CAST({c} AS {simple.upper()}) END"
     if simple == "boolean":
         yes = ", ".join(f"'{w}'" for w in d.TRUE_WORDS)
         no = ", ".join(f"'{w}'" for w in d.FALSE_WORDS)
         return f"CASE WHEN lower({c}) IN ({yes}) THEN true WHEN lower({c}) IN ({no}) THEN false END"
     if simple == "date":
-        return f"CASE WHEN regexp_full_match({c}, '{d.DATE_TEXT[1:-1]}') THEN TRY_CAST({c} AS DATE) END"
+        return f"CASE WHEN regexp_full_match({c}, '{d.DATE_TEXT[1:-2]}') THEN TRY_CAST({c} AS DATE) END"
     if simple == "timestamp":
-        return f"CASE WHEN regexp_full_match({c}, '{d.TIMESTAMP_TEXT[1:-1]}') THEN TRY_CAST({c} AS TIMESTAMP) END"
+        return f"CASE WHEN regexp_full_match({c}, '{d.TIMESTAMP_TEXT[1:-2]}') THEN TRY_CAST({c} AS TIMESTAMP) END"
     if simple == "binary":
         return f"encode({c})"
     raise ValueError(simple)

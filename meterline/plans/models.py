@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import duration_micros, hour_of_day, truncate_bucket, wall_clock
-from meterline.operators.lookup import fits_broadcast
 from meterline.plans.workspace import shared_root
 from meterline.sources.readers import load
 
@@ -151,18 +150,23 @@ def zone_profiles(trips: DataFrame) -> DataFrame:
                          *[(F.col(h) / total).alias(f"h{h}") for h in hours])
 
 
-def zone_profile_clusters(trips: DataFrame, k: int = 6, min_trips: int = 20) -> DataFrame:
-    """Clusters pickup zones with at least ``min_trips`` trips by their
-    hour-of-day pickup profile (k-means on standardised hourly shares).
+def zone_profile_clusters(trips: DataFrame, k: int = 6, smoothing: float = 20.0) -> DataFrame:
+    """Clusters all pickup zones by their hour-of-day pickup profile (k-means
+    on standardised hourly shares, weighted by trips).
 
-    Returns every such zone id with its cluster, trip count and busiest hour.
+    A profile of few trips says little, so each is mixed with the profile of
+    all zones as if the zone had ``smoothing`` further trips of that kind.
+    Returns every zone id with its cluster, trip count and busiest hour.
     """
-    profiles = zone_profiles(trips).where(F.col("trips") >= min_trips)
     shares = [f"h{h}" for h in range(24)]
+    profiles = zone_profiles(trips)
+    overall = profiles.agg(*[(F.sum(F.col(s) * F.col("trips")) / F.sum("trips")).alias(s) for s in shares]).first()
+    profiles = profiles.withColumns({s: (F.col(s) * F.col("trips") + smoothing * (overall[s] or 0.0)) / (F.col("trips") + smoothing)
+                                     for s in shares})
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=shares, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster"),
+        KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster", weightCol="trips"),
     ])
     clustered = pipeline.fit(profiles).transform(profiles)
     busiest = F.array_position(F.array(*[F.col(s) for s in shares]), F.array_max(F.array(*[F.col(s) for s in shares])))
@@ -179,23 +183,22 @@ def zone_profile_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
 IQR_TO_SIGMA = 1 / 1.349
 # Trips scoring above this many robust standard deviations are flagged.
 OUTLIER_SCORE = 6.0
-# Fewest trips a zone pair needs for its own fare level.
-MIN_GROUP = 30
+# A zone pair's own fare level counts as much as the general one at so many trips.
+PAIR_PRIOR_TRIPS = 30
 # Rank accuracy of the quantile sketches.
 SKETCH_ACCURACY = 1_000
 
 
-def fare_outlier_scores(trips: DataFrame, threshold: float = OUTLIER_SCORE, min_group: int = MIN_GROUP) -> DataFrame:
+def fare_outlier_scores(trips: DataFrame, threshold: float = OUTLIER_SCORE, pair_prior: float = PAIR_PRIOR_TRIPS) -> DataFrame:
     """Scores each trip's fare against trips alike in distance (whole-mile
     bucket), duration (5-minute bucket) and zones.
 
     Per distance and duration bucket the expected fare is the median and the
     spread the interquartile range, both from one pass of mergeable quantile
-    sketches.  Per pickup and dropoff zone pair with at least ``min_group``
-    trips, the median ratio of fare to its bucket's median scales both (a
-    pair that is always dearer is not unusual).  Bucket and pair tables are
-    bounded by the number of buckets and of zone pairs, and are broadcast
-    behind a size check.  ``score`` is the absolute difference in robust
+    sketches.  Per pickup and dropoff zone pair, the median ratio of fare to
+    its bucket's median scales both (a pair that is always dearer is not
+    unusual); the fewer trips a pair has, the closer its factor is to 1.
+    Spark chooses how to join the bucket and pair tables.  ``score`` is the absolute difference in robust
     standard deviations; trips above ``threshold`` are flagged.
     """
     base = trips.select(
@@ -207,16 +210,15 @@ def fare_outlier_scores(trips: DataFrame, threshold: float = OUTLIER_SCORE, min_
     ).select(F.col("g_distance").alias("b_distance"), F.col("g_duration").alias("b_duration"),
              F.col("q")[1].alias("bucket_median"),
              ((F.col("q")[2] - F.col("q")[0]) * F.lit(IQR_TO_SIGMA)).alias("bucket_sigma"))
-    buckets = F.broadcast(buckets) if fits_broadcast(buckets) else buckets
     in_bucket = base.join(buckets, base["g_distance"].eqNullSafe(buckets["b_distance"])
                           & base["g_duration"].eqNullSafe(buckets["b_duration"]), "left")
 
     ratio = F.when(F.col("bucket_median") > 0, F.col("fare_amount") / F.col("bucket_median"))
     pairs = (in_bucket.groupBy("PULocationID", "DOLocationID")
-             .agg(F.count(ratio).alias("pair_n"), F.percentile_approx(ratio, 0.5, SKETCH_ACCURACY).alias("pair_factor"))
-             .where((F.col("pair_n") >= min_group) & (F.col("pair_factor") > 0))
-             .select(F.col("PULocationID").alias("p_pickup"), F.col("DOLocationID").alias("p_dropoff"), "pair_factor"))
-    pairs = F.broadcast(pairs) if fits_broadcast(pairs) else pairs
+             .agg(F.count(ratio).alias("pair_n"), F.percentile_approx(ratio, 0.5, SKETCH_ACCURACY).alias("pair_median"))
+             .where(F.col("pair_median") > 0)
+             .select(F.col("PULocationID").alias("p_pickup"), F.col("DOLocationID").alias("p_dropoff"),
+                     ((F.col("pair_n") * F.col("pair_median") + pair_prior) / (F.col("pair_n") + pair_prior)).alias("pair_factor")))
     scored = in_bucket.join(pairs, in_bucket["PULocationID"].eqNullSafe(pairs["p_pickup"])
                             & in_bucket["DOLocationID"].eqNullSafe(pairs["p_dropoff"]), "left")
 

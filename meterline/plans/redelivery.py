@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import wall_clock
 from meterline.operators.compare import except_distinct, side_presence, symmetric_difference, table_diff
 from meterline.operators.dedupe import dedupe
-from meterline.operators.lookup import BROADCAST_MAX_ROWS, fits_broadcast, keyed_lookup
+from meterline.operators.lookup import keyed_lookup
 from meterline.plans import workspace
 from meterline.plans.reports import zone_popularity
 from meterline.sources.readers import load
@@ -239,21 +239,19 @@ SPAN_START = dt.datetime(2026, 3, 1)
 SPAN_END = dt.datetime(2026, 4, 1)
 
 
-def validate(trips: DataFrame, zones: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def validate(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Adds ``reasons``: the rules each record fails, in :data:`REASONS` order.
 
     Zone ids are checked against the distinct whole-number keys of the zone
-    list (a size-checked broadcast, so the trips are not shuffled for it).
-    Of k identical records, k-1 carry 'repeat': records are numbered within
-    their group of identical rows, which groups only exact copies.
+    list, once per distinct record.  Identical records are counted, not
+    sorted, and written out again in the end: of k copies, k-1 carry
+    'repeat'.
     """
     keys = keyed_lookup(zones, "LocationID", "_zone_key").select("_zone_key").where(
         F.col("_zone_key").isNotNull()).distinct().withColumn("_known", F.lit(True))
-    if fits_broadcast(keys, broadcast_max_rows):
-        keys = F.broadcast(keys)
     cols = trips.columns
-    joined = trips.join(keys, trips["PULocationID"].cast("bigint") == keys["_zone_key"], "left").drop("_zone_key")
-    copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
+    distinct = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    joined = distinct.join(keys, distinct["PULocationID"].cast("bigint") == keys["_zone_key"], "left").drop("_zone_key")
     pickup, dropoff, dist = F.col(PICKUP), F.col(DROPOFF), F.col("trip_distance")
     checks = [
         pickup.isNull() | (pickup < wall_clock(SPAN_START)) | (pickup >= wall_clock(SPAN_END)),
@@ -263,7 +261,8 @@ def validate(trips: DataFrame, zones: DataFrame, broadcast_max_rows: int = BROAD
         F.col("_copy") > 1,
     ]
     reasons = F.filter(F.array(*[F.when(c, F.lit(r)) for c, r in zip(checks, REASONS)]), lambda x: x.isNotNull())
-    return joined.withColumn("_copy", copy_no).select(*cols, reasons.alias("reasons"))
+    copies = joined.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    return copies.select(*cols, reasons.alias("reasons"))
 
 
 def validate_trips(spark: SparkSession, trips: DataFrame, zones: DataFrame, output: str) -> DataFrame:

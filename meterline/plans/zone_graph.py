@@ -100,6 +100,8 @@ def zone_rank(trips: DataFrame, damping: float = DAMPING, tolerance: float = TOL
             change = state.agg(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
             if error_bound(change, n, damping) <= tolerance:
                 break
+    else:
+        raise RuntimeError(f"ranks are not within {tolerance} after {max_steps} steps")
     return state.select(F.col("node").cast("int").alias("zone_id"), "rank").orderBy("zone_id")
 
 

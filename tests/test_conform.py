@@ -110,3 +110,10 @@ def test_zones_typed(spark, sf_dir):
     assert typed.schema["LocationID"].dataType == T.IntegerType()
     raw = spark.read.parquet(f"{sf_dir}/zones.parquet")
     assert typed.select("Borough", "Zone", "service_zone").exceptAll(raw.select("Borough", "Zone", "service_zone")).count() == 0
+
+
+def test_cells_that_end_in_a_line_break_are_malformed(spark):
+    kinds = {"INT": "12", "DOUBLE": "1.5", "DECIMAL(9,2)": "1.50", "DATE": "2026-03-01", "TIMESTAMP": "2026-03-01 10:00:00"}
+    for word, text in kinds.items():
+        parsed = _typed(spark, f"NAME {word}", [text + end for end in ("", "\n", "\r", "\r\n")])
+        assert parsed[0] is not None and parsed[1:] == [None] * 3

@@ -19,12 +19,11 @@ def test_duration_model_beats_mean(spark, sf_dir):
     assert r.model_mae <= 0.75 * r.baseline_mae
 
 
-def test_clusters_cover_busy_zones(spark, sf_dir):
+def test_clusters_cover_all_zones(spark, sf_dir):
     trips = spark.read.parquet(f"{sf_dir}/trips.parquet")
-    clusters = models.zone_profile_clusters(trips, k=4, min_trips=20)
-    busy = (trips.where("tpep_pickup_datetime is not null and PULocationID is not null")
-            .groupBy("PULocationID").count().where("count >= 20").count())
-    assert clusters.count() == busy
+    clusters = models.zone_profile_clusters(trips, k=4)
+    zones = trips.where("tpep_pickup_datetime is not null and PULocationID is not null").select("PULocationID").distinct()
+    assert clusters.count() == zones.count()
     assert clusters.select("cluster").distinct().count() <= 4
 
 

@@ -116,6 +116,11 @@ def test_restart_replaces_partial_outputs(spark, sf_dir, scratch):
     # restarting a complete run keeps every output as it is
     again = dict(trip_reports.run_reports(spark, trips, zones, outputs, restart=True).collect())
     assert again == summary
+    # complete outputs of other data are replaced
+    fewer = trips.where("VendorID = 1")
+    trip_reports.run_reports(spark, fewer, zones, outputs, restart=True)
+    expected = trip_reports.reports_from_aggregates(trip_reports.report_aggregates(fewer), zones)["hourly_counts"]
+    assert [r.value for r in spark.read.text(outputs.hourly_counts_path).collect()] == [r.value for r in expected.collect()]
 
 
 def test_shared_input_releases_its_cache(spark, sf_dir):
