@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.functions import declared_types as d
 from meterline.operators.conform import (
@@ -21,9 +22,12 @@ from meterline.operators.dedupe import latest_per_key, merge_latest
 from meterline.plans import workspace
 from meterline.sources.readers import load
 from meterline.sources.sinks import write_parquet
+from meterline.sources.stored import read_stored, replace_parts, stored_parts
 
 FEED_SPEC = "trip_feed_v1"
 ZONES_SPEC = "zones_v1"
+# Buckets of trip references in a new stored feed table.
+FEED_BUCKETS = 32
 # Time at which defaults for missing date and timestamp columns are taken.
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, 0, 0, 0)
 
@@ -60,8 +64,8 @@ def conform_trip_feed(spark: SparkSession, feed: DataFrame, specs: DataFrame, va
     text plus their malformed column names) to a quarantine table.  Returns
     the typed table read back."""
     valid, quarantine = split_malformed(feed, declared_columns(specs, spec), as_of)
-    write_parquet(valid, valid_path, num_files=None)
-    write_parquet(quarantine, quarantine_path, num_files=None)
+    write_parquet(valid, valid_path, num_files=None, max_rows_per_file=None)
+    write_parquet(quarantine, quarantine_path, num_files=None, max_rows_per_file=None)
     return spark.read.parquet(valid_path)
 
 
@@ -106,15 +110,32 @@ def upsert_trip_feed(feed: DataFrame, target: DataFrame | None = None) -> DataFr
         latest_per_key(feed, "trip_ref", "sent_at")
 
 
-def upsert_trip_feed_job(spark: SparkSession, data_dir: str, target_path: str | None = None) -> DataFrame:
-    """Merges the feed into the target table (a new one by default), writes
-    the merged table as a new version and returns it."""
-    feed = load(spark, data_dir, "trip_feed")
-    target = spark.read.parquet(target_path) if target_path else None
-    merged = upsert_trip_feed(feed, target)
-    out = workspace.fresh_path(spark, "trip_feed_latest")
-    write_parquet(merged, out, num_files=None)
-    return spark.read.parquet(out)
+def merge_into_stored(feed: DataFrame, table: str, buckets: int = FEED_BUCKETS) -> None:
+    """Merges feed rows into the stored table keyed by ``trip_ref``.
+
+    The table is kept in ``buckets`` buckets of references (the number is
+    fixed when it is first filled); only buckets that the feed touches are
+    read and rewritten, in one commit.  Merging the same rows again leaves
+    the table as it is.
+    """
+    spark = feed.sparkSession
+    parts = stored_parts(spark, table)
+    if parts:
+        buckets = int(parts[0].split("-of-")[1])
+    bucket = F.concat(F.pmod(F.xxhash64("trip_ref"), F.lit(buckets)), F.lit(f"-of-{buckets}"))
+    target = None
+    if parts:
+        touched = {row[0] for row in feed.select(bucket).distinct().collect()}  # at most one row per bucket
+        target = read_stored(spark, table, touched)
+    replace_parts(upsert_trip_feed(feed, target), table, bucket)
+
+
+def upsert_trip_feed_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merges the feed into the stored table (by default a new one) and
+    returns the table."""
+    table = table or workspace.fresh_path(spark, "trip_feed_latest")
+    merge_into_stored(load(spark, data_dir, "trip_feed"), table)
+    return read_stored(spark, table)
 
 
 # DuckDB statement of the latest row per trip reference.
@@ -136,6 +157,7 @@ __all__ = [
     "conform_to_schema_job",
     "conform_trip_feed",
     "conform_trip_feed_job",
+    "merge_into_stored",
     "parse_typed_columns_job",
     "trip_feed_parse_errors_job",
     "trip_feed_quarantine_job",

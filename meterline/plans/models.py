@@ -234,26 +234,29 @@ def fare_outlier_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare_outlier_scores(load(spark, data_dir, "trips"))
 
 
-def hourly_zone_demand(trips: DataFrame, start: dt.datetime = TRAIN_START, end: dt.datetime = TEST_END) -> DataFrame:
-    """Pickups per zone and clock hour in [start, end), with a row (0
-    pickups) for every hour of every zone that has any pickup in the span."""
-    span = trips.where(_between(start, end) & F.col("PULocationID").isNotNull())
+def hourly_zone_demand(trips: DataFrame) -> DataFrame:
+    """Pickups per zone and clock hour, with a row (0 pickups) for every hour
+    of every date on which any zone has a pickup."""
+    known = trips.where(F.col(PICKUP).isNotNull() & F.col("PULocationID").isNotNull())
     ts = F.col(PICKUP)
     slot = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-    counts = span.groupBy("PULocationID", slot.alias("slot")).agg(
+    counts = known.groupBy("PULocationID", slot.alias("slot")).agg(
         F.count(F.lit(1)).alias("pickups"))
-    zones = counts.select("PULocationID").distinct()
-    slots = zones.select("PULocationID", F.explode(F.sequence(
-        wall_clock(start), wall_clock(end - dt.timedelta(hours=1)),
-        F.expr("INTERVAL 1 HOUR"))).alias("slot"))
+    # the calendar: one short text per date
+    dates = [row[0] for row in known.select(F.date_format(PICKUP, "yyyy-MM-dd")).distinct().collect()]
+    days = counts.select("PULocationID").distinct().select(
+        "PULocationID", F.explode(F.split(F.lit(" ".join(dates)), " ").cast("array<timestamp_ntz>")).alias("day"))
+    slots = days.select("PULocationID", F.explode(F.sequence(
+        F.col("day"), F.col("day") + F.expr("INTERVAL 23 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("slot"))
     return slots.join(counts, ["PULocationID", "slot"], "left").fillna({"pickups": 0})
 
 
-def zone_demand_forecast(trips: DataFrame) -> DataFrame:
+def zone_demand_forecast(trips: DataFrame, test_start: dt.datetime = TEST_START) -> DataFrame:
     """Forecasts next-hour pickups per zone from the zone's past hourly
     counts (last hour, same hour a day and a week before, recent mean, hour
-    of day, weekday); reports the test mean absolute error against
-    repeating the last hour's count."""
+    of day, weekday).  Hours before ``test_start`` train the model; on the
+    later ones its mean absolute error is reported against repeating the last
+    hour's count."""
     demand = hourly_zone_demand(trips)
     w = Window.partitionBy("PULocationID").orderBy("slot")
     feats = demand.select(
@@ -270,8 +273,8 @@ def zone_demand_forecast(trips: DataFrame) -> DataFrame:
     # folder, so the training passes do not recompute the lag windows
     shared_root(trips.sparkSession)
     feats = feats.checkpoint(eager=True)
-    train = feats.where(F.col("slot") < wall_clock(TEST_START))
-    test = feats.where(F.col("slot") >= wall_clock(TEST_START))
+    train = feats.where(F.col("slot") < wall_clock(test_start))
+    test = feats.where(F.col("slot") >= wall_clock(test_start))
     features = ["lag1", "lag2", "lag24", "lag168", "mean24", "hour", "weekday"]
     predictions = _fit_predict(train, test, features, "pickups", "absolute")
     test_rows, base_err, model_err = predictions.agg(

@@ -15,6 +15,7 @@ from meterline.functions.columns import bucket_upper_bound, hour_of_day, render_
 from meterline.operators.aggregate import count_by_key, format_columns, stats_by_key, sum_by_key
 from meterline.operators.lookup import lookup_join
 from meterline.plans import workspace
+from meterline.plans.trip_reports import report_aggregates, reports_from_aggregates
 from meterline.sources.readers import load, read_table, table_path
 from meterline.sources.sinks import write_parquet
 
@@ -66,9 +67,8 @@ def lookup_left_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_rename_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone id and its aggregate renamed, as the report shows them."""
-    trips = _trips(spark, data_dir)
-    counted = trips.groupBy("PULocationID").agg(F.count("passenger_count"))
-    return counted.select(F.col("PULocationID"), F.col("count(passenger_count)").alias("passenger_count"))
+    counted = count_by_key(_trips(spark, data_dir), ["PULocationID"], "passenger_count", "recorded")
+    return counted.withColumnRenamed("recorded", "passenger_count")
 
 
 def sort_count_desc_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,21 +111,22 @@ def render_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_input_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Caches only the columns several reports read, answers two reports
-    from the one cached scan, and releases the cache.
+    """Zone popularity and hourly counts answered from one scan of the trips.
 
-    Returns per report the number of rows it produced from the shared input.
+    Only the small aggregate that both reports read is cached, and released
+    once they are written.  Returns the lines of both: ``report``, and
+    ``line`` as the report shows it (zone popularity as JSON).
     """
-    shared = _trips(spark, data_dir).select("PULocationID", "passenger_count", THIRD_COLUMN, "trip_distance")
-    shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
+    shared = report_aggregates(_trips(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    out = workspace.fresh_path(spark, "shared_input")
     try:
-        zones = shared.groupBy("PULocationID").count().count()
-        hours = shared.select(hour_of_day(THIRD_COLUMN).alias("h")).where("h is not null").distinct().count()
-        buckets = shared.select(truncate_bucket("trip_distance").alias("b")).distinct().count()
+        found = reports_from_aggregates(shared, load(spark, data_dir, "zones"))
+        zones, hours = found["zone_popularity"], found["hourly_counts"]
+        lines = zones.select(F.lit("zone_popularity").alias("report"), F.to_json(F.struct(*zones.columns)).alias("line"))
+        lines.unionByName(hours.select(F.lit("hourly_counts").alias("report"), F.col("value").alias("line"))).write.parquet(out)
     finally:
         shared.unpersist()
-    return spark.createDataFrame([("zone_counts", zones), ("hour_counts", hours), ("distance_buckets", buckets)],
-                                 "report string, rows bigint")
+    return spark.read.parquet(out)
 
 
 # DuckDB statements of the building blocks.

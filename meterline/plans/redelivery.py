@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from meterline.plans import workspace
 from meterline.plans.reports import zone_popularity
 from meterline.sources.readers import load
 from meterline.sources.sinks import write_parquet
+from meterline.sources.stored import read_stored, replace_parts, stored_parts
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -136,21 +138,46 @@ def replace_slice(trips: DataFrame, redelivery: DataFrame) -> DataFrame:
         *[F.col(f.name).cast(f.dataType) for f in trips.schema.fields]))
 
 
-def replace_redelivered_slice(spark: SparkSession, trips: DataFrame, redelivery: DataFrame, version_path: str) -> DataFrame:
-    """Writes the trip table with the window replaced as a new table version.
+def store_trips(trips: DataFrame, table: str) -> None:
+    """Stores trips as a table with one part per pickup date."""
+    replace_parts(trips, table, _pickup_date(), lambda part: True)
 
-    The new version is written to its own folder, so readers of the current
-    version never see a mix; it becomes visible in one step when the write
-    commits (Spark's commit marker), and a rerun after a stop simply writes
-    the same version again.
+
+def _pickup_date():
+    return F.coalesce(F.date_format(F.col(PICKUP), "yyyy-MM-dd"), F.lit("none"))
+
+
+def replace_redelivered_slice(spark: SparkSession, table: str, redelivery: DataFrame) -> DataFrame:
+    """Replaces the window's trips in the stored table by the redelivery.
+
+    Only the window's dates are rewritten, in one commit.  Redelivered rows
+    with a pickup outside the window are kept in a part of their own, so that
+    applying the redelivery again replaces them too.  Returns the table.
     """
-    write_parquet(replace_slice(trips, redelivery), version_path, num_files=None, max_rows_per_file=None)
-    return spark.read.parquet(version_path)
+    stored = read_stored(spark, table)
+    strays = f"redelivered-{WINDOW_START:%Y-%m-%d}-{WINDOW_END:%Y-%m-%d}"
+    dates = {f"{WINDOW_START + dt.timedelta(days=n):%Y-%m-%d}" for n in range((WINDOW_END - WINDOW_START).days)}
+    rows = redelivery.select(*[F.col(f.name).cast(f.dataType) for f in stored.schema.fields])
+    replace_parts(rows, table, F.when(in_window(), _pickup_date()).otherwise(F.lit(strays)),
+                  lambda part: part in dates or part == strays)
+    return read_stored(spark, table)
 
 
-def replace_redelivered_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_redelivered_slice_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Applies the redelivery to the stored trip table and returns the table.
+
+    A table that does not exist yet is first filled from the delivered trips.
+    Without a table the replaced trips are written once to a new folder, in
+    the order of delivery.
+    """
     trips, redelivery = _inputs(spark, data_dir)
-    return replace_redelivered_slice(spark, trips, redelivery, workspace.fresh_path(spark, "trips_version"))
+    if table is None:
+        out = workspace.fresh_path(spark, "trips_version")
+        write_parquet(replace_slice(trips, redelivery), out, num_files=None, max_rows_per_file=None)
+        return spark.read.parquet(out)
+    if stored_parts(spark, table) is None:
+        store_trips(trips, table)
+    return replace_redelivered_slice(spark, table, redelivery)
 
 
 REPLACE_REDELIVERED_SLICE_SQL = f"""
@@ -266,19 +293,19 @@ def validate(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def validate_trips(spark: SparkSession, trips: DataFrame, zones: DataFrame, output: str) -> DataFrame:
-    """Writes every record once, partitioned into ``outcome=valid`` (the
-    validated table) and ``outcome=quarantine`` (records with reasons), and
-    returns the quarantined records read back.
-
-    One pass and one write: ``<output>/outcome=valid`` is the validated
-    trips table and ``<output>/outcome=quarantine`` the quarantine table;
-    each folder reads as a table of its own, and reading the dataset with a
-    filter on ``outcome`` prunes the other folder's files.
+    """Writes every record once: clean ones, with the trip columns only, to
+    ``<output>/valid`` and failing ones with their reasons to
+    ``<output>/quarantine``, which is returned read back.
+
+    The checked records are kept for both writes, so trips are read once.
     """
-    checked = validate(trips, zones).withColumn(
-        "outcome", F.when(F.size("reasons") == 0, F.lit("valid")).otherwise(F.lit("quarantine")))
-    checked.write.mode("overwrite").partitionBy("outcome").parquet(output)
-    return spark.read.parquet(output).where(F.col("outcome") == "quarantine").drop("outcome")
+    checked = validate(trips, zones).persist(StorageLevel.DISK_ONLY)
+    try:
+        checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{output}/valid")
+        checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{output}/quarantine")
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(f"{output}/quarantine")
 
 
 def validate_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,6 +344,7 @@ __all__ = [
     "replace_redelivered_slice",
     "replace_redelivered_slice_job",
     "replace_slice",
+    "store_trips",
     "symmetric_difference_job",
     "table_diff_job",
     "validate",

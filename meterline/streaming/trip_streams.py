@@ -4,33 +4,33 @@ Every job keeps its progress and operator state in a checkpoint folder, so a
 stopped job restarted with the same checkpoint neither loses nor counts a
 record twice.  Jobs run with the ``availableNow`` trigger by default: they
 process everything that has arrived, in micro-batches, and stop; scheduling
-them repeatedly (or passing a processing-time trigger) keeps results
-current.
+them repeatedly, or setting :attr:`StreamRun.every`, keeps results current.
 
 * Aggregates (hourly counts, zone popularity, windowed pickups, the
   late-dropping window count) keep running counts in the state store and
-  publish a complete new result version after each batch
-  (:mod:`meterline.streaming.tables`).
+  publish the result after each batch in one commit
+  (:mod:`meterline.sources.stored`).
 * Deduplication keeps the seen records in state and appends first copies to
   a Parquet table through the file sink, whose commit log makes each batch
   visible completely or not at all.
 * Ingest copies records to a Parquet table through the same file sink.
-* The feed upsert merges each batch into a versioned target keyed by
+* The feed upsert merges each batch into a stored table keyed by
   ``trip_ref``, keeping the latest version of each reference.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.functions.columns import hour_of_day
-from meterline.operators.dedupe import latest_per_key
+from meterline.functions.columns import duration_micros, hour_of_day, wall_clock
+from meterline.plans.feed import merge_into_stored
 from meterline.plans.reports import attach_zones, render_hourly
-from meterline.streaming import tables
+from meterline.sources.stored import read_stored, replace_parts
 
 PICKUP = "tpep_pickup_datetime"
 # Length of the pickup windows counted by the windowed streams.
@@ -40,11 +40,17 @@ WINDOW = "15 minutes"
 # Event-time column derived from the wall-clock pickup for watermarks, which
 # need a time-zone-aware timestamp.
 EVENT_TIME = "_event_time"
+EPOCH = dt.datetime(1970, 1, 1)
 
 
 def with_event_time(trips: DataFrame) -> DataFrame:
-    """Adds the pickup as a session-zone timestamp, for watermarking only."""
-    return trips.withColumn(EVENT_TIME, F.col(PICKUP).cast("timestamp"))
+    """Adds the pickup as the instant at which UTC clocks show it, so that no
+    session zone shifts it where clocks change."""
+    return trips.withColumn(EVENT_TIME, F.timestamp_micros(duration_micros(wall_clock(EPOCH), PICKUP)))
+
+
+def _as_wall_clock(instant: Column) -> Column:
+    return wall_clock(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
 
 
 @dataclass
@@ -56,6 +62,9 @@ class StreamRun:
     # Partitions of the operator state, fixed when the checkpoint is first
     # used; None keeps the session's spark.sql.shuffle.partitions.
     state_partitions: int | None = None
+    # Interval between batches, such as '1 minute', of a job that runs until
+    # it is stopped; None processes what has arrived and ends.
+    every: str | None = None
 
 
 def file_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = 1,
@@ -68,9 +77,8 @@ def file_stream(spark: SparkSession, landing: str, schema: T.StructType, files_p
     return reader.load(landing)
 
 
-def _run(writer, run: StreamRun, spark: SparkSession, available_now: bool = True,
-         processing_time: str | None = None) -> None:
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+def _run(writer, run: StreamRun, spark: SparkSession) -> None:
+    writer = writer.trigger(processingTime=run.every) if run.every else writer.trigger(availableNow=True)
     previous = None
     if run.state_partitions:
         # the query copies the setting when it starts; the session keeps its own
@@ -90,15 +98,17 @@ def _run(writer, run: StreamRun, spark: SparkSession, available_now: bool = True
         raise RuntimeError(str(query.exception()))
 
 
-def _publish_complete(stream: DataFrame, run: StreamRun, finish, num_files: int | None = 1) -> None:
-    """Runs a complete-mode aggregate and publishes ``finish(batch)`` as a
-    new result version after every micro-batch."""
+def _publish(result: DataFrame, run: StreamRun) -> None:
+    """Replaces the published result; its last step is a sort, whose order
+    one file keeps."""
+    replace_parts(result.coalesce(1), run.output, F.lit("all"), lambda part: True, spread=False)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        tables.write_version(finish(batch), run.output, batch_id, num_files)
 
-    _run(stream.writeStream.outputMode("complete").option("checkpointLocation", run.checkpoint).foreachBatch(publish),
-         run, stream.sparkSession)
+def _publish_complete(stream: DataFrame, run: StreamRun, finish) -> None:
+    """Runs a complete-mode aggregate and publishes the sorted rows of
+    ``finish(batch)`` after every micro-batch."""
+    _run(stream.writeStream.outputMode("complete").option("checkpointLocation", run.checkpoint)
+         .foreachBatch(lambda batch, batch_id: _publish(finish(batch), run)), run, stream.sparkSession)
 
 
 def stream_hourly_counts(trips: DataFrame, run: StreamRun, time_col: str | None = None) -> None:
@@ -123,7 +133,7 @@ def stream_windowed_pickups(trips: DataFrame, run: StreamRun, window: str = WIND
     counts = (trips.where(F.col(PICKUP).isNotNull())
               .groupBy(F.window(PICKUP, window).alias("w")).agg(F.count(F.lit(1)).alias("trips")))
     _publish_complete(counts, run, lambda batch: batch.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips"))
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips").orderBy("window_start"))
 
 
 def stream_late_trip_drop(trips: DataFrame, run: StreamRun, lateness: str = "2 hours", window: str = WINDOW) -> None:
@@ -136,14 +146,18 @@ def stream_late_trip_drop(trips: DataFrame, run: StreamRun, lateness: str = "2 h
     """
     counts = (with_event_time(trips.where(F.col(PICKUP).isNotNull())).withWatermark(EVENT_TIME, lateness)
               .groupBy(F.window(EVENT_TIME, window).alias("w")).agg(F.count(F.lit(1)).alias("trips"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                      F.col("w.end").cast("timestamp_ntz").alias("window_end"), "trips"))
+              .select(_as_wall_clock(F.col("w.start")).alias("window_start"),
+                      _as_wall_clock(F.col("w.end")).alias("window_end"), "trips"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = tables.read_latest(batch.sparkSession, run.output, before=batch_id)
-        merged = batch if previous is None else (
-            previous.join(batch.select("window_start"), "window_start", "left_anti").unionByName(batch))
-        tables.write_version(merged, run.output, batch_id, 1)
+        batch = batch.persist()  # read twice below
+        try:
+            previous = read_stored(batch.sparkSession, run.output)
+            merged = batch if previous is None else (
+                previous.join(batch.select("window_start"), "window_start", "left_anti").unionByName(batch))
+            _publish(merged.orderBy("window_start"), run)
+        finally:
+            batch.unpersist()
 
     _run(counts.writeStream.outputMode("update").option("checkpointLocation", run.checkpoint).foreachBatch(merge),
          run, counts.sparkSession)
@@ -178,22 +192,24 @@ def stream_ingest(trips: DataFrame, run: StreamRun) -> None:
          .option("checkpointLocation", run.checkpoint).option("path", run.output), run, trips.sparkSession)
 
 
-def stream_feed_upsert(feed: DataFrame, run: StreamRun, key: str = "trip_ref", version: str = "sent_at") -> None:
-    """Merges each batch of feed rows into a target keeping the latest row
-    per ``key`` (greatest ``version``, ties broken by the other columns).
+def stream_feed_upsert(feed: DataFrame, run: StreamRun) -> None:
+    """Merges each batch of feed rows into a stored table keeping the latest
+    row per ``trip_ref`` (see :func:`meterline.plans.feed.merge_into_stored`).
 
     The merge is a maximum, so batch boundaries and arrival order do not
-    change the final target, and a replayed batch changes nothing.
+    change the final table, and a replayed batch changes nothing.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = tables.read_latest(batch.sparkSession, run.output, before=batch_id)
-        rows = batch if previous is None else previous.unionByName(batch.select(*previous.columns))
-        tables.write_version(latest_per_key(rows, key, version), run.output, batch_id)
+        batch = batch.persist()  # read for its buckets and for its rows
+        try:
+            merge_into_stored(batch, run.output)
+        finally:
+            batch.unpersist()
 
     _run(feed.writeStream.option("checkpointLocation", run.checkpoint).foreachBatch(merge), run, feed.sparkSession)
 
 
 def read_result(spark: SparkSession, run: StreamRun) -> DataFrame | None:
-    """The newest published version of a foreachBatch result table."""
-    return tables.read_latest(spark, run.output)
+    """The published result of a job that keeps a stored table."""
+    return read_stored(spark, run.output)

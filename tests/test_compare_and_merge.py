@@ -6,10 +6,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators import compare, dedupe
 from meterline.plans import feed, redelivery
+from meterline.sources import stored
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -100,8 +102,47 @@ def test_validate_trips_writes_both_tables(spark, sf_dir, scratch):
     trips = spark.read.parquet(f"{sf_dir}/trips.parquet")
     zones = spark.read.parquet(f"{sf_dir}/zones.parquet")
     failing = redelivery.validate_trips(spark, trips, zones, f"{scratch}/validated")
-    stored = spark.read.parquet(f"{scratch}/validated")
-    clean = stored.where(F.col("outcome") == "valid")
+    clean = spark.read.parquet(f"{scratch}/validated/valid")
+    assert clean.columns == trips.columns
     assert clean.count() + failing.count() == trips.count()
     assert failing.where(F.size("reasons") == 0).count() == 0
     assert failing.columns == trips.columns + ["reasons"]
+
+
+def _same(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_redelivery_changes_the_stored_table_and_only_its_days(spark, sf_dir, scratch):
+    trips, redelivered = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("trips", "trip_redelivery"))
+    # a pickup outside the window, made up for the test, must not double either
+    stray = redelivered.limit(1).withColumn("tpep_pickup_datetime", F.lit("2026-03-20 10:00:00").cast("timestamp_ntz"))
+    redelivered = redelivered.unionByName(stray)
+    table = f"{scratch}/trips"
+    redelivery.store_trips(trips, table)
+    before = stored.read_stored(spark, table)
+    untouched = {f for f in before.inputFiles() if "2026-03-10" in f}
+    expected = redelivery.replace_slice(trips, redelivered)
+    for _ in range(2):
+        assert _same(redelivery.replace_redelivered_slice(spark, table, redelivered), expected)
+    assert untouched and untouched <= set(stored.read_stored(spark, table).inputFiles())
+    assert _same(before, trips)  # a reader that began before the change still sees the old table
+
+
+def test_batches_merged_into_one_stored_table_all_remain(spark, small_dir, scratch):
+    rows = spark.read.parquet(f"{small_dir}/trip_feed.parquet")
+    table = f"{scratch}/feed"
+    feed.merge_into_stored(rows.limit(0), table)
+    assert stored.read_stored(spark, table).count() == 0
+    for piece in rows.randomSplit([1.0, 1.0], seed=5) + [rows]:
+        feed.merge_into_stored(piece, table, buckets=4)
+    assert _same(stored.read_stored(spark, table), feed.upsert_trip_feed(rows))
+
+
+def test_of_two_changes_at_once_the_later_fails(spark, scratch):
+    table = f"{scratch}/t"
+    rows = spark.range(3)
+    stored.replace_parts(rows, table, F.lit("a"))
+    with pytest.raises(Exception, match="exist"):
+        stored._commit(spark, table, 1, {"schema": rows.schema.jsonValue(), "parts": {}})
+    assert stored.read_stored(spark, table).count() == 3

@@ -124,9 +124,12 @@ def test_restart_replaces_partial_outputs(spark, sf_dir, scratch):
 
 
 def test_shared_input_releases_its_cache(spark, sf_dir):
-    from meterline.plans import operator_jobs
+    from meterline.plans import operator_jobs, reports
 
     before = len(spark.sparkContext._jsc.getPersistentRDDs())
-    got = dict(operator_jobs.shared_input_job(spark, sf_dir).collect())
-    assert got["hour_counts"] == 24 and got["zone_counts"] > 0 and got["distance_buckets"] > 0
+    trips, zones = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("trips", "zones"))
+    got = operator_jobs.shared_input_job(spark, sf_dir)
+    hours = {r.line for r in got.where("report = 'hourly_counts'").collect()}
+    assert hours == {r.value for r in reports.hourly_counts(trips).collect()}
+    assert got.where("report = 'zone_popularity'").count() == reports.zone_popularity(trips, zones).count()
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before

@@ -124,3 +124,21 @@ def test_late_records_beyond_the_allowed_lateness_are_dropped(spark, scratch):
                                  lateness="2 hours")
     got = {(r.window_start.hour, r.window_start.minute): r.trips for r in ts.read_result(spark, run).collect()}
     assert got == {(10, 0): 1, (12, 0): 1, (12, 15): 1}
+
+
+def test_windows_keep_wall_clock_times_where_clocks_change(spark, scratch):
+    import datetime as dt
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:20 does not exist on New York's clocks on this day
+        rows = spark.createDataFrame([("2026-03-08 02:20:00",), ("2026-03-08 03:20:00",)], "t string").select(
+            F.col("t").cast("timestamp_ntz").alias("tpep_pickup_datetime"))
+        rows.write.parquet(f"{scratch}/landing")
+        run = ts.StreamRun(f"{scratch}/checkpoint", f"{scratch}/out")
+        ts.stream_late_trip_drop(ts.file_stream(spark, f"{scratch}/landing", rows.schema, None), run)
+        got = [tuple(r) for r in ts.read_result(spark, run).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(dt.datetime(2026, 3, 8, h, 15), dt.datetime(2026, 3, 8, h, 30), 1) for h in (2, 3)]
