@@ -135,7 +135,7 @@ def parse_text(c: Column, data_type: T.DataType) -> Column:
         return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(data_type))
     if isinstance(data_type, T.DateType):
         return F.when(c.rlike(DATE_TEXT), c.try_cast(data_type))
-    if isinstance(data_type, T.TimestampType):
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
         return F.when(c.rlike(TIMESTAMP_TEXT), c.try_cast(data_type))
     if isinstance(data_type, T.BinaryType):
         return F.encode(c, "UTF-8")
@@ -156,7 +156,7 @@ def default_value(data_type: T.DataType, as_of: dt.datetime) -> Column:
         value = F.lit(bytearray())
     elif isinstance(data_type, T.DateType):
         value = F.lit(as_of.date())
-    elif isinstance(data_type, T.TimestampType):
+    elif isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
         value = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f"))
     else:
         value = F.lit("")

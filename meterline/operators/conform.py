@@ -79,6 +79,22 @@ def conform_to_schema(df: DataFrame, declared: list[DeclaredColumn], as_of: dt.d
     ])
 
 
+def conform_to_record(df: DataFrame, record: T.StructType, defaults: list[str], as_of: dt.datetime) -> DataFrame:
+    """Types ``df``'s text columns by a record definition, in their own order,
+    and appends the columns named in ``defaults`` holding their defaults.
+
+    Other columns that ``df`` lacks stay absent, and a named one that it has
+    keeps its values.  Names match exactly.  Fails, naming every one, when
+    ``df`` or ``defaults`` has a column the record lacks.
+    """
+    declared = {f.name: DeclaredColumn(f.name, f.dataType.simpleString().upper(), f.dataType) for f in record.fields}
+    unknown = [c for c in dict.fromkeys([*df.columns, *defaults]) if c not in declared]
+    if unknown:
+        raise ValueError(f"columns the record lacks: {', '.join(unknown)}")
+    return add_default_columns(parse_typed_columns(df, list(declared.values())),
+                               [declared[c] for c in dict.fromkeys(defaults)], as_of)
+
+
 def malformed_names(df: DataFrame, declared: list[DeclaredColumn]) -> Column:
     """Array of the names, in spec order, of the row's non-null cells that do
     not parse as their declared type."""

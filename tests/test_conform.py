@@ -117,3 +117,13 @@ def test_cells_that_end_in_a_line_break_are_malformed(spark):
     for word, text in kinds.items():
         parsed = _typed(spark, f"NAME {word}", [text + end for end in ("", "\n", "\r", "\r\n")])
         assert parsed[0] is not None and parsed[1:] == [None] * 3
+
+
+def test_conforming_to_a_record_defaults_only_named_columns(spark):
+    record = T.StructType().add("a", "integer").add("at", "timestamp_ntz").add("b", "double").add("c", "string")
+    df = spark.createDataFrame([("2026-03-08 02:30:00", "7"), ("x", "7\n"), (None, None)], "at string, a string")
+    out = conform.conform_to_record(df, record, ["b"], dt.datetime(2026, 4, 1))
+    assert out.dtypes == [("at", "timestamp_ntz"), ("a", "int"), ("b", "double")]
+    assert [tuple(r) for r in out.collect()] == [(dt.datetime(2026, 3, 8, 2, 30), 7, 0.0), (None, None, 0.0), (None, None, 0.0)]
+    with pytest.raises(ValueError, match="A, z"):
+        conform.conform_to_record(df.withColumnRenamed("a", "A"), record, ["z"], dt.datetime(2026, 4, 1))
