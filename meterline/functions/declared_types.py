@@ -23,8 +23,8 @@ anything else                               string
 
 Parsing is strict about form, so the same text means the same value on every
 executor regardless of locale: integers are an optional sign and digits in
-range, floats are decimal or exponent notation, decimals are plain decimal
-notation rounded half-up to the scale (too wide is invalid), booleans are
+range, floats and decimals are decimal or exponent notation, decimals rounded
+half-up to the scale (too wide is invalid), booleans are
 ``true t yes y 1`` / ``false f no n 0`` in any case, dates are ``yyyy-MM-dd``
 and timestamps ``yyyy-MM-dd HH:mm:ss`` with up to six fraction digits.  Any
 other text, padded text included, is malformed.  In lenient mode a malformed
@@ -60,8 +60,7 @@ _DECIMAL_WITH_SCALE = re.compile(r"^(?:DECIMAL|DEC|NUMERIC)\s*\(\s*(\d+)\s*,\s*(
 
 # \z is the very end; $ would also accept a line break there.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
-FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # Accepted boolean spellings, compared lower-cased.
@@ -129,10 +128,8 @@ def parse_text(c: Column, data_type: T.DataType) -> Column:
         return F.when(low.isin(TRUE_WORDS), F.lit(True)).when(low.isin(FALSE_WORDS), F.lit(False))
     if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return F.when(c.rlike(INTEGER_TEXT), c.try_cast(data_type))
-    if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        return F.when(c.rlike(FLOAT_TEXT), c.try_cast(data_type))
-    if isinstance(data_type, T.DecimalType):
-        return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(data_type))
+    if isinstance(data_type, (T.FloatType, T.DoubleType, T.DecimalType)):
+        return F.when(c.rlike(NUMBER_TEXT), c.try_cast(data_type))
     if isinstance(data_type, T.DateType):
         return F.when(c.rlike(DATE_TEXT), c.try_cast(data_type))
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):

@@ -5,6 +5,7 @@ counts, and keeping the latest version of each trip reference."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,8 +111,10 @@ def upsert_trip_feed(feed: DataFrame, target: DataFrame | None = None) -> DataFr
         latest_per_key(feed, "trip_ref", "sent_at")
 
 
-def merge_into_stored(feed: DataFrame, table: str, buckets: int = FEED_BUCKETS) -> None:
-    """Merges feed rows into the stored table keyed by ``trip_ref``.
+def merge_into_stored(feed: DataFrame, table: str, buckets: int = FEED_BUCKETS,
+                      merge: Callable[[DataFrame, DataFrame | None], DataFrame] = upsert_trip_feed) -> None:
+    """Merges feed rows into the stored table keyed by ``trip_ref``; ``merge``
+    says what the table keeps of its own rows and the new ones.
 
     The table is kept in ``buckets`` buckets of references (the number is
     fixed when it is first filled); only buckets that the feed touches are
@@ -127,7 +130,7 @@ def merge_into_stored(feed: DataFrame, table: str, buckets: int = FEED_BUCKETS)
     if parts:
         touched = {row[0] for row in feed.select(bucket).distinct().collect()}  # at most one row per bucket
         target = read_stored(spark, table, touched)
-    replace_parts(upsert_trip_feed(feed, target), table, bucket)
+    replace_parts(merge(feed, target), table, bucket)
 
 
 def upsert_trip_feed_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -194,9 +197,9 @@ def _duck_typed(name: str, type_word: str) -> str | None:
         return f"CASE WHEN regexp_full_match({c}, '{d.INTEGER_TEXT[1:-2]}') THEN TRY_CAST({c} AS {ints[simple]}) END"
     if simple in ("float", "double"):
         target = "REAL" if simple == "float" else "DOUBLE"
-        return f"CASE WHEN regexp_full_match({c}, '{d.FLOAT_TEXT[1:-2]}') THEN TRY_CAST({c} AS {target}) END"
+        return f"CASE WHEN regexp_full_match({c}, '{d.NUMBER_TEXT[1:-2]}') THEN TRY_CAST({c} AS {target}) END"
     if simple.startswith("decimal"):
-        return f"CASE WHEN regexp_full_match({c}, '{d.DECIMAL_TEXT[1:-2]}') THEN TRY_CAST({c} AS {simple.upper()}) END"
+        return f"CASE WHEN regexp_full_match({c}, '{d.NUMBER_TEXT[1:-2]}') THEN TRY_CAST({c} AS {simple.upper()}) END"
     if simple == "boolean":
         yes = ", ".join(f"'{w}'" for w in d.TRUE_WORDS)
         no = ", ".join(f"'{w}'" for w in d.FALSE_WORDS)
@@ -237,6 +240,8 @@ _CONFORMED = ", ".join(_typed_select(h.name, h.type_word) if h.name in FEED_COLU
 _BAD = [(h.name, f'("{h.name}" IS NOT NULL AND {_duck_typed(h.name, h.type_word)} IS NULL)')
         for h in _spec() if h.name in FEED_COLUMNS and _duck_typed(h.name, h.type_word)]
 
+# DuckDB condition that a feed row has a malformed cell.
+MALFORMED_FEED_ROW = " OR ".join(b for _, b in _BAD)
 # DuckDB statement of the feed typed by spec trip_feed_v1 (lenient).
 PARSE_TYPED_COLUMNS_SQL = f"SELECT {_TYPED} FROM trip_feed"
 # DuckDB statement of the feed with the spec's missing columns defaulted.
@@ -244,8 +249,7 @@ ADD_DEFAULT_COLUMNS_SQL = f"SELECT *, {_DEFAULTS} FROM trip_feed"
 # DuckDB statement of the feed conformed to spec trip_feed_v1.
 CONFORM_TO_SCHEMA_SQL = f"SELECT {_CONFORMED} FROM trip_feed"
 # DuckDB statement of the conformed feed rows without a malformed cell.
-CONFORM_TRIP_FEED_SQL = (f"SELECT {_CONFORMED} FROM trip_feed WHERE NOT ("
-                         + " OR ".join(b for _, b in _BAD) + ")")
+CONFORM_TRIP_FEED_SQL = f"SELECT {_CONFORMED} FROM trip_feed WHERE NOT ({MALFORMED_FEED_ROW})"
 # DuckDB statement of the quarantined feed rows and their malformed columns.
 TRIP_FEED_QUARANTINE_SQL = (
     "SELECT * FROM (SELECT *, list_filter(["

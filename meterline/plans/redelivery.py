@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import wall_clock
@@ -180,6 +180,12 @@ def replace_redelivered_slice_job(spark: SparkSession, data_dir: str, table: str
     return replace_redelivered_slice(spark, table, redelivery)
 
 
+def redeliver_into_stored_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the delivered trips by pickup date, replaces the redelivered
+    days in that table in one commit and returns the table."""
+    return replace_redelivered_slice_job(spark, data_dir, workspace.fresh_path(spark, "trips_stored"))
+
+
 REPLACE_REDELIVERED_SLICE_SQL = f"""
 SELECT {_TRIP_COLUMNS} FROM trips
 WHERE NOT coalesce(tpep_pickup_datetime >= TIMESTAMP '2026-03-01 00:00:00'
@@ -266,13 +272,13 @@ SPAN_START = dt.datetime(2026, 3, 1)
 SPAN_END = dt.datetime(2026, 4, 1)
 
 
-def validate(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def validate(trips: DataFrame, zones: DataFrame, once: Column | None = None) -> DataFrame:
     """Adds ``reasons``: the rules each record fails, in :data:`REASONS` order.
 
     Zone ids are checked against the distinct whole-number keys of the zone
     list, once per distinct record.  Identical records are counted, not
     sorted, and written out again in the end: of k copies, k-1 carry
-    'repeat'.
+    'repeat'.  ``once`` limits that rule to the rows for which it is true.
     """
     keys = keyed_lookup(zones, "LocationID", "_zone_key").select("_zone_key").where(
         F.col("_zone_key").isNotNull()).distinct().withColumn("_known", F.lit(True))
@@ -285,24 +291,26 @@ def validate(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.coalesce(dropoff < pickup, F.lit(False)),
         dist.isNull() | F.isnan(dist) | (dist < 0) | (dist > 1000),
         F.col("PULocationID").isNull() | F.col("_known").isNull(),
-        F.col("_copy") > 1,
+        (F.col("_copy") > 1) & (F.lit(True) if once is None else once),
     ]
     reasons = F.filter(F.array(*[F.when(c, F.lit(r)) for c, r in zip(checks, REASONS)]), lambda x: x.isNotNull())
     copies = joined.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     return copies.select(*cols, reasons.alias("reasons"))
 
 
-def validate_trips(spark: SparkSession, trips: DataFrame, zones: DataFrame, output: str) -> DataFrame:
+def validate_trips(spark: SparkSession, trips: DataFrame, zones: DataFrame, output: str,
+                   once: Column | None = None) -> DataFrame:
     """Writes every record once: clean ones, with the trip columns only, to
     ``<output>/valid`` and failing ones with their reasons to
     ``<output>/quarantine``, which is returned read back.
 
     The checked records are kept for both writes, so trips are read once.
+    Neither folder may exist yet.
     """
-    checked = validate(trips, zones).persist(StorageLevel.DISK_ONLY)
+    checked = validate(trips, zones, once).persist(StorageLevel.DISK_ONLY)
     try:
-        checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{output}/valid")
-        checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{output}/quarantine")
+        checked.where(F.size("reasons") == 0).drop("reasons").write.parquet(f"{output}/valid")
+        checked.where(F.size("reasons") > 0).write.parquet(f"{output}/quarantine")
     finally:
         checked.unpersist()
     return spark.read.parquet(f"{output}/quarantine")

@@ -432,10 +432,10 @@ def borough_popularity(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips with a recorded passenger count per pickup borough.
 
     Counts per zone id first, then attaches the borough of every matching
-    zone (null when none matches) and sums per borough.
+    zone (null when none matches) and sums per borough.  A borough whose trips
+    all lack a passenger count stays, with 0.
     """
-    counts = (trips.where(F.col("passenger_count").isNotNull())
-              .groupBy("PULocationID").agg(F.count(F.lit(1)).alias("n")))
+    counts = trips.groupBy("PULocationID").agg(F.count("passenger_count").alias("n"))
     joined = lookup_join(counts, zones, "PULocationID", "LocationID", "left", columns=["Borough"])
     return (joined.groupBy("Borough").agg(F.sum("n").alias("passenger_count"))
             .orderBy(F.desc("passenger_count"), F.asc_nulls_first("Borough")))
@@ -454,9 +454,8 @@ zone_keys AS (
 
 BOROUGH_POPULARITY_SQL = f"""
 WITH {_ZONE_KEYS_SQL}
-SELECT z.Borough, count(*) AS passenger_count
+SELECT z.Borough, count(t.passenger_count) AS passenger_count
 FROM trips t LEFT JOIN zone_keys z ON CAST(t.PULocationID AS BIGINT) = z.zone_key
-WHERE t.passenger_count IS NOT NULL
 GROUP BY 1 ORDER BY 2 DESC, 1 NULLS FIRST
 """
 

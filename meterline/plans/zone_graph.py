@@ -38,13 +38,15 @@ MAX_STEPS = 1_000
 def trip_graph(trips: DataFrame, src: str = "PULocationID", dst: str = "DOLocationID") -> DataFrame:
     """One row per node: ``node`` and ``out``, its outgoing edges as an array
     of (``dst``, ``p``) with ``p`` the edge's share of the node's outgoing
-    weight (empty for a node without outgoing trips)."""
-    edges = (trips.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
-             .groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.count(F.lit(1)).alias("w")))
+    weight (empty for a node without outgoing trips).  Trips are read once,
+    to count their pairs of zones; nodes and edges both come from the counts."""
+    shared_root(trips.sparkSession)
+    pairs = trips.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.count(F.lit(1)).alias("w")).checkpoint()
+    edges = pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     out = (edges.withColumn("out_w", F.sum("w").over(Window.partitionBy("src")))
            .groupBy(F.col("src").alias("node"))
            .agg(F.collect_list(F.struct("dst", (F.col("w") / F.col("out_w")).alias("p"))).alias("out")))
-    ids = (trips.select(F.col(src).alias("node")).unionByName(trips.select(F.col(dst).alias("node")))
+    ids = (pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
            .where(F.col("node").isNotNull()).distinct())
     return ids.join(out, "node", "left").select(
         "node", F.coalesce("out", F.array().cast("array<struct<dst:int,p:double>>")).alias("out"))
@@ -87,7 +89,6 @@ def zone_rank(trips: DataFrame, damping: float = DAMPING, tolerance: float = TOL
     """Rank of every zone id in the trip graph (ranks add up to 1), each
     within ``tolerance`` relative error."""
     spark = trips.sparkSession
-    shared_root(spark)
     graph = trip_graph(trips).checkpoint(eager=True)
     n = graph.count()
     if n == 0:

@@ -40,7 +40,7 @@ def test_float_and_decimal_cells(spark):
     assert _typed(spark, "NAME DOUBLE", ["1.5", "1e3", "-.5", "1,5", "$2", " 2", "NaN"]) == \
         [1.5, 1000.0, -0.5, None, None, None, None]
     got = _typed(spark, "NAME DECIMAL(8,2)", ["10.175", "10.174", "123456.78", "1234567.8", "1e3", "7"])
-    assert got == [decimal.Decimal("10.18"), decimal.Decimal("10.17"), decimal.Decimal("123456.78"), None, None,
+    assert got == [decimal.Decimal("10.18"), decimal.Decimal("10.17"), decimal.Decimal("123456.78"), None, decimal.Decimal("1000.00"),
                    decimal.Decimal("7.00")]
 
 
