@@ -41,23 +41,27 @@ def _slice(batch: pa.RecordBatch, start: int, stop: int) -> tuple[pa.RecordBatch
 
 
 def map_texts(docs: DataFrame, keep: list[str], text: str, schema: T.StructType,
-              start: Callable[[], Callable[[list[str]], list]], max_bytes: int = MAX_BYTES) -> DataFrame:
-    """Computes columns from every text, beside the columns in ``keep``.
+              start: Callable[[], Callable[[list[str]], list]], max_bytes: int = MAX_BYTES,
+              keep_text: bool = False) -> DataFrame:
+    """Computes columns from every text, beside the columns in ``keep`` and,
+    if asked, the text itself.
 
     ``start`` runs once per task and returns the function that turns a list
     of texts into one sequence of values per field of ``schema``.
     """
     source = docs.select(*[F.col(name) for name in keep], F.col(text).alias("__text"))
-    result = T.StructType([*source.schema.fields[:-1], *schema.fields])
+    kept = len(keep) + keep_text
+    result = T.StructType([*source.schema.fields[:kept], *schema.fields])
     arrow = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
             for part, texts in text_slices(batch, max_bytes):
-                columns = [*part.columns[:-1], *work(texts)]
+                columns = [*part.columns[:kept], *work(texts)]
                 yield pa.RecordBatch.from_arrays(
                     [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, type=f.type)
                      for c, f in zip(columns, arrow)], schema=arrow)
 
-    return source.mapInArrow(run, result)
+    found = source.mapInArrow(run, result)
+    return found.withColumnRenamed("__text", text) if keep_text else found

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.tables import documents, settled
+from meterline.llm.tables import documents, settled, with_ids
 
 BLOCK_BYTES = 8192
 WHITE_SPACE = " \t\n\v\f\r"
@@ -93,9 +93,9 @@ def exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", bl
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Keeps one document of each group of equal texts."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keeps one document of each group of equal texts.  Of repeated rows one
+    stays; rows without an id go, since no group can name them."""
+    return with_ids(docs, exact_duplicates(docs).where("kept").select("doc_id"))
 
 
 def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

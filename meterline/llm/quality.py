@@ -105,22 +105,28 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Discriminan
     return Discriminant(np.stack(sample["statistics"]), sample["label"].to_numpy())
 
 
-def quality_scores(docs: DataFrame, model: Discriminant, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: the id, ``score`` (near 1: a good text) and
-    ``predicted``.  A null text is scored as an empty one."""
-    schema = T.StructType([T.StructField("score", T.DoubleType())])
+def _scored(docs: DataFrame, model: Discriminant, keep: list[str], text: str, name: str, keep_text: bool = False) -> DataFrame:
+    schema = T.StructType([T.StructField(name, T.DoubleType())])
 
     def start():
         return lambda texts: [model.score(np.array([statistics(t) for t in texts]))]
 
-    return (map_texts(docs, [id], text, schema, start)
-            .withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int")))
+    return map_texts(docs, keep, text, schema, start, keep_text=keep_text)
+
+
+def quality_scores(docs: DataFrame, model: Discriminant, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: the id, ``score`` (near 1: a good text) and
+    ``predicted``.  A null text is scored as an empty one."""
+    return _scored(docs, model, [id], text, "score").withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keeps the documents that are predicted to be good."""
-    kept = quality_scores(docs, learn(docs, labels)).where("predicted = 1").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keeps the documents that are predicted to be good, with their columns
+    unchanged.  Each row is judged by its text alone, so repeated rows and rows
+    without an id stay or go like others; a null text is judged as empty."""
+    others = [c for c in docs.columns if c != "text"]
+    scored = _scored(docs, learn(docs, labels), others, "text", "__score", keep_text=True)
+    return scored.where(F.col("__score") >= GOOD_FROM).select(docs.columns)
 
 
 def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:

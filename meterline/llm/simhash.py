@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from meterline.llm.batches import map_texts
 from meterline.llm.components import components
-from meterline.llm.tables import documents, settled
+from meterline.llm.tables import documents, settled, with_ids
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -139,9 +139,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keeps the document with the smallest id of each group."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keeps the document with the smallest id of each group.  Of repeated rows
+    one stays; rows without an id go, since no group can name them."""
+    return with_ids(docs, near_duplicates(docs).where("doc_id = component_id").select("doc_id"))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

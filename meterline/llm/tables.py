@@ -35,6 +35,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
             .select("label", "text"))
 
 
+def with_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``kept``.  A row that repeats the
+    id and text of another is dropped."""
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+
+
 def settled(df: DataFrame) -> DataFrame:
     """The same rows, computed once and written to the checkpoint folder that
     all executors share, so that later steps read them instead of repeating
