@@ -63,9 +63,12 @@ class Marker:
         return self.factor if state else 1.0
 
 
+#: How much more an insult or a threat weighs that is aimed at someone.
+AIMED = 1.5
 #: The grammar's transducers: negation holds for two words, a report to about
-#: the end of its clause, and a target for the words near it.
-MARKERS = (Marker(NEGATIONS, 3, 0.5), Marker(REPORTS, 12, 0.6), Marker(TARGETS, 6, 1.5))
+#: the end of its clause, and a target for the insults near it.  A threat
+#: counts only with a target, which may stand anywhere in its clause.
+MARKERS = (Marker(NEGATIONS, 3, 0.5), Marker(REPORTS, 12, 0.6), Marker(TARGETS, 6, AIMED))
 
 
 class Grammar:
@@ -89,20 +92,24 @@ class Grammar:
         words = WORD.findall(text.lower())
         if not any(map(self.insult, set(words))):
             return []
-        found, total, states = [], 0.0, (0,) * len(MARKERS)
+        found, total, threats, aimed, states = [], 0.0, 0.0, False, (0,) * len(MARKERS)
         for word in [*words, "."]:
             if word in CLAUSE_END:
+                if aimed:
+                    total += threats * AIMED
                 if total:
                     found.append(total)
-                total, states = 0.0, (0,) * len(MARKERS)
+                total, threats, aimed, states = 0.0, 0.0, False, (0,) * len(MARKERS)
                 continue
             states = tuple(m.step(s, word) for m, s in zip(MARKERS, states))
+            aimed = aimed or word in TARGETS
             weight = self.insult(word)
-            if word in THREATS and not states[2]:
-                weight = 0.0  # a threat needs someone it is aimed at
-            for marker, state in zip(MARKERS, states):
+            for marker, state in zip(MARKERS[:2] if word in THREATS else MARKERS, states):
                 weight *= marker.weight(state)
-            total += weight
+            if word in THREATS:
+                threats += weight  # held, as whom it is aimed at may follow
+            else:
+                total += weight
         return found
 
     def features(self, text: str) -> list[float]:

@@ -38,6 +38,13 @@ def test_clauses_weigh_context():
     assert weight("loweling") == 3.0 and weight("i kill time") == 0 < weight("they kill you")
 
 
+def test_threats_count_with_a_target_on_either_side():
+    # made-up threats
+    weight = lambda text: sum(toxicity.Grammar({}).clauses(text))
+    assert weight("I will kill you") == weight("you I will kill") > weight("I will not kill you") > 0
+    assert weight("i kill time") == weight("I kill time. You wait.") == 0
+
+
 def test_nearest_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(1500, 24))
