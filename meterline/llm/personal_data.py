@@ -10,7 +10,8 @@ by skip edges, however far apart they stand.  Messages are passed around the
 loops until they settle, so that evidence for one mention labels the others
 alike.  Patterns' finds are observed and never change.
 
-The potentials of forms are counted on a bounded sample of texts.
+The potentials of forms are counted over all texts, so a mention that stands
+alone is labelled too when its form is mostly that of personal data.
 """
 
 from __future__ import annotations
@@ -31,16 +32,17 @@ from meterline.llm.tables import documents
 
 KINDS = ("email", "ip", "card", "phone")
 OUTSIDE = len(KINDS)
-#: Texts to count forms on, at most.
-SAMPLE = 10_000
-#: How much likelier (as a logarithm) joined mentions have equal labels.
-SKIP_WEIGHT = 4.0
+#: Digits, from the end, that make two numbers alike.
+ALIKE_DIGITS = 7
+#: How much likelier (as a logarithm) joined mentions have equal labels.  Two
+#: numbers are alike by chance once in 10 ** ALIKE_DIGITS times.
+SKIP_WEIGHT = ALIKE_DIGITS * float(np.log(10))
 CHAIN_WEIGHT = 0.1
-#: Pseudo-count of a mention that no pattern accepts as no personal data.
+#: Pseudo-count, beside that of every label, of a mention as no personal data.
 OUTSIDE_WEIGHT = 1.0
 MAX_PASSES = 50
-#: Digits, from the end, that make two numbers alike.
-ALIKE_DIGITS = 7
+#: The most digits of a telephone number.
+PHONE_DIGITS = 15
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -50,6 +52,7 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 MENTION = re.compile(r"(?<![0-9A-Za-z])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}(?![0-9A-Za-z])"
                      r"|(?<![A-Za-z0-9])[A-Za-z0-9._%+-]{3,64}(?:\x20?[(\[]at[)\]]\x20?|\x20at\x20|\x20@\x20)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+QUAD = re.compile(r"[0-9]+(?:\x20?\.\x20?[0-9]+){3}")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -64,6 +67,11 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def octets(parts: list[str]) -> bool:
+    """Whether all parts are numbers up to 255."""
+    return all(len(part.lstrip("0")) < 4 and int(part.lstrip("0") or 0) <= 255 for part in parts)
+
+
 def emails(text: str) -> list[Span]:
     """Addresses, each found from its @: the name is the run before it."""
     found, free, at = [], 0, text.find("@")
@@ -85,24 +93,35 @@ def base_spans(text: str) -> list[Span]:
     """What the patterns find, by kind and then by place."""
     found = emails(text)
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in match[0].split(".")):
+        if octets(match[0].split(".")):
             found.append(Span(1, *match.span()))
     for match in CARD.finditer(text):
         digits = NOT_DIGIT.sub("", match[0]) if match.end() - match.start() >= 16 else ""
         if 16 <= len(digits) <= 19 and luhn(digits):
             found.append(Span(2, *match.span()))
     for match in PHONE.finditer(text) if "+" in text else ():
-        if 8 <= len(NOT_DIGIT.sub("", match[0])) <= 15:
+        if 8 <= len(NOT_DIGIT.sub("", match[0])) <= PHONE_DIGITS:
             found.append(Span(3, *match.span()))
     return found
 
 
 def form(mention: str) -> str:
     """The form of a mention: its marks, without those only a pattern needs,
-    and its last groups of digits."""
-    if any(c.isalpha() for c in mention):
+    and its last groups of digits.
+
+    Dotted quads of an IP address and numbers with a card's check digit have
+    forms of their own, so that dates do not pass for the one, nor other long
+    numbers for the other.  The forms are few, however many texts there are.
+    """
+    if "@" in mention or any(c.isalpha() for c in mention):
         return "name"
-    groups = [str(len(g)) for g in NOT_DIGIT.split(mention) if g]
+    numbers = [g for g in NOT_DIGIT.split(mention) if g]
+    if QUAD.fullmatch(mention) and octets(numbers):
+        return "quad"
+    digits = "".join(numbers)
+    if len(digits) > PHONE_DIGITS:
+        return "checked" if len(digits) <= 19 and luhn(digits) else "long"
+    groups = [str(len(g)) for g in numbers]
     return "".join(sorted(set(NOT_DIGIT.sub(" ", mention)) & {" "})) + "-".join(groups[-2:])
 
 
@@ -127,10 +146,9 @@ def open_mentions(text: str, base: list[Span]) -> list[tuple[int, int]]:
 
 def label_mentions(text: str, base: list[Span], forms: dict[str, np.ndarray]) -> list[Span]:
     """Spans that the random field adds to the patterns' finds."""
-    opened = open_mentions(text, base) if base else []
-    keys = {key(text[s.start:s.end]) for s in base}
-    if not any(key(text[a:b]) in keys for a, b in opened):
-        return []  # with no edge to a find, forms alone leave all outside
+    opened = open_mentions(text, base)
+    if not opened:
+        return []
     nodes = sorted([(s.start, s.end, s.kind) for s in base] + [(a, b, -1) for a, b in opened])
     unary = np.zeros((len(nodes), OUTSIDE + 1))
     edges, last = [], {}
@@ -149,6 +167,8 @@ def label_mentions(text: str, base: list[Span], forms: dict[str, np.ndarray]) ->
 def propagate(unary: np.ndarray, edges: list[tuple[int, int, float]]) -> np.ndarray:
     """Beliefs (logarithms) after loopy message passing.  An edge adds its
     weight where both ends have the same label."""
+    if not edges:
+        return unary
     source = np.array([e[0] for e in edges] + [e[1] for e in edges])
     target = np.array([e[1] for e in edges] + [e[0] for e in edges])
     gain = np.expm1(np.array([e[2] for e in edges] * 2))[:, None]
@@ -170,7 +190,7 @@ def propagate(unary: np.ndarray, edges: list[tuple[int, int, float]]) -> np.ndar
     return belief
 
 
-def learn_forms(docs: DataFrame, id: str = "doc_id", text: str = "text", most: int = SAMPLE) -> dict[str, np.ndarray]:
+def learn_forms(docs: DataFrame, text: str = "text") -> dict[str, np.ndarray]:
     """Log potentials of every label for each form of a mention, from the
     patterns' finds and from mentions that none of them accepts."""
     def count(batches):
@@ -184,15 +204,13 @@ def learn_forms(docs: DataFrame, id: str = "doc_id", text: str = "text", most: i
                 yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in seen], type=pa.string()), pa.array([k[1] for k in seen], type=pa.int32()),
                                                   pa.array(list(seen.values()), type=pa.int64())], names=["form", "label", "times"])
 
-    chosen = docs.select(id).orderBy(F.xxhash64(id), id).limit(most)
-    counted = (docs.select(id, text).join(F.broadcast(chosen), id, "left_semi").select(text)
-               .mapInArrow(count, "form string, label int, times long").groupBy("form", "label").agg(F.sum("times").alias("times"))
-               .orderBy(F.desc("times"), "form", "label").limit(most).collect())
+    counted = (docs.select(text).mapInArrow(count, "form string, label int, times long")
+               .groupBy("form", "label").agg(F.sum("times").alias("times")).collect())
     start = np.ones(OUTSIDE + 1)
     start[OUTSIDE] += OUTSIDE_WEIGHT
     forms = {"": start}
     for r in counted:
-        forms.setdefault(r["form"], start.copy())[r["label"]] += r["times"] if r["label"] < OUTSIDE else min(r["times"], 1) * OUTSIDE_WEIGHT
+        forms.setdefault(r["form"], start.copy())[r["label"]] += r["times"]
     return {name: np.log(times / times.sum()) for name, times in forms.items()}
 
 
@@ -242,7 +260,7 @@ def redact_documents(docs: DataFrame) -> DataFrame:
         found = []
         for content in texts:
             base = base_spans(content)
-            found.append(redact(content, base + label_mentions(content, base, forms)) if base else content)
+            found.append(redact(content, base + label_mentions(content, base, forms)))
         return [found]
 
     others = [c for c in docs.columns if c != "text"]

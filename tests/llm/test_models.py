@@ -81,6 +81,22 @@ def test_personal_data_spans():
     assert re.findall("<[A-Z]+>", personal_data.redact(LETTER, base + added)) == ["<PHONE>", "<PHONE>", "<EMAIL>", "<EMAIL>", "<IP>", "<CARD>"]
 
 
+def test_mentions_alone_are_labelled_by_their_form(spark):
+    # made-up addresses and numbers; the open mentions repeat no pattern's find
+    known = [f"Call +1 (319) 555-{n} or write to c{n}@mail.example.com, card 4111 1111 1111 1111, host 10.1.22.{n % 250}" for n in range(1000, 1040)]
+    alone = ["Ring (212) 555-0188", "Ring (212) 555-0188, yes, (212) 555-0188", "a.b (at) mail.example.com",
+             "On 2026-03-04 we met", "Part 9807915762804490", "Part 4111 1111 1111 1112 555-0188"]
+    docs = spark.createDataFrame(list(enumerate(alone + known)), "doc_id long, text string")
+    redacted = {r.doc_id: r.text for r in personal_data.redact_documents(docs).where(f"doc_id < {len(alone)}").collect()}
+    assert [redacted[i] for i in range(len(alone))] == ["Ring <PHONE>", "Ring <PHONE>, yes, <PHONE>", "<EMAIL>", *alone[3:]]
+
+
+def test_common_forms_outside_stay_outside(spark):
+    # made-up order numbers, written like the one telephone number
+    docs = spark.createDataFrame([(i, f"Order 200 555-{i}") for i in range(1000, 1040)] + [(1, "Call +1 (319) 555-5132")], "doc_id long, text string")
+    assert personal_data.redact_documents(docs).where("text like '%<PHONE>%'").count() == 1
+
+
 def test_redaction_keeps_columns_and_nulls(spark):
     docs = spark.createDataFrame([(1, LETTER, 5, "a"), (2, None, None, None), (2, "", 0, "b")], "doc_id long, text string, n_chars int, clean string")
     out = personal_data.redact_documents(docs)
