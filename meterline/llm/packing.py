@@ -26,7 +26,8 @@ from tokenizers import Tokenizer
 from meterline.llm.batches import text_slices
 from meterline.llm.bpe import RARE, byte_alphabet, shared_definition, tokenizer_file
 from meterline.llm.ranks import ranked
-from meterline.llm.tables import documents, settled
+from meterline.llm.tables import documents
+from meterline.plans.workspace import fresh_path
 
 CAPACITY = 2048
 SEPARATOR = 0
@@ -56,39 +57,36 @@ class FastEncoder:
         return np.array(self.common.encode_ordinary(text), dtype="<u4")
 
 
-def token_pieces(docs: DataFrame, path: str, id: str = "doc_id", text: str = "text", capacity: int = CAPACITY,
-                 with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, path: str, id: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """Every document's ids, closed by a separator, in pieces that fit.
 
     A document that does not fit whole is cut so that all pieces but the
     first are full.  Returns the id, ``piece``, ``start`` (ids before it),
-    ``length``, ``ids_crc32`` and, if asked, the ``ids``.
+    ``length`` and the ``ids``.
     """
     definition = shared_definition(docs.sparkSession, path)
     source = docs.select(F.col(id), F.col(text).alias("__text"))
     fields = [T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
-              T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())]
-    if with_ids:
-        fields.append(T.StructField("ids", T.ArrayType(T.IntegerType())))
+              T.StructField("length", T.LongType()), T.StructField("ids", T.ArrayType(T.IntegerType()))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = FastEncoder(definition.value)
         for batch in batches:
             for part, texts in text_slices(batch):
-                rows, found = [], [[], [], [], [], []]
+                found, rows, pieces, starts, lengths = [], [], [], [], []
                 for row, content in enumerate(texts):
-                    ids = np.append(encoder.encode(content), np.uint32(SEPARATOR)).astype("<u4")
-                    ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
+                    found += [encoder.encode(content), np.array([SEPARATOR], dtype="<u4")]
+                    size = len(found[-2]) + 1
+                    ends = range(size % capacity or capacity, size + 1, capacity)
                     for piece, end in enumerate(ends):
                         start = max(0, end - capacity) if piece else 0
-                        own = ids[start:end]
-                        rows.append(row)
-                        for column, value in zip(found, (piece, start, end - start, zlib.crc32(own.tobytes()), own.view("<i4"))):
+                        for column, value in zip((rows, pieces, starts, lengths), (row, piece, start, end - start)):
                             column.append(value)
-                names = [id, *[f.name for f in fields]]
-                types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-                columns = [pa.array(c, type=t) for c, t in zip(found[:len(fields)], types)]
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows, type=pa.int64())), *columns], names=names)
+                # the pieces follow each other without gaps, so they share one array of ids
+                ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), type=pa.int32()), pa.array(np.concatenate(found).astype("<i4")))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(rows, type=pa.int64())), pa.array(pieces, type=pa.int32()),
+                     pa.array(starts, type=pa.int64()), pa.array(lengths, type=pa.int64()), ids], names=[id, *[f.name for f in fields]])
 
     return source.mapInArrow(run, T.StructType([source.schema.fields[0], *fields]))
 
@@ -179,11 +177,37 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, id: str = "doc_id") -> Dat
 
 
 def pack_documents(docs: DataFrame, path: str) -> DataFrame:
-    """One row per piece of every document, with its place in a sequence.  A
-    null text counts as empty and is a lone separator."""
-    return pack(settled(token_pieces(docs, path)))
+    """One row per piece of every document, with its ``ids`` and its place in
+    a sequence: the ids of a sequence's pieces, by ``offset``, are what a
+    model is trained on.  A null text counts as empty and is a lone separator.
+
+    The pieces are stored by column, so that lengths are counted without
+    reading the ids.
+    """
+    stored = fresh_path(docs.sparkSession, "pieces")
+    token_pieces(docs, path).write.option("compression", "zstd").parquet(stored)
+    return pack(docs.sparkSession.read.parquet(stored))
+
+
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32``, the checksum of the ids as 32-bit
+    little-endian numbers, in place of the ids."""
+    at = packed.columns.index("ids")
+    fields = list(packed.schema.fields)
+    fields[at] = T.StructField("ids_crc32", T.LongType())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(at)
+            values, ends = lists.flatten().to_numpy().astype("<i4", copy=False), np.cumsum(lists.value_lengths().to_numpy())
+            sums = [zlib.crc32(values[a:b]) for a, b in zip([0, *ends], ends)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:at], pa.array(sums, type=pa.int64()), *batch.columns[at + 1:]],
+                                             names=[f.name for f in fields])
+
+    return packed.mapInArrow(run, T.StructType(fields))
 
 
 def pack_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Packs the whole documents table into sequences of 2,048 tokens."""
-    return pack_documents(documents(spark, data_dir), tokenizer_file())
+    """Packs the whole documents table into sequences of 2,048 tokens and
+    returns every piece's place and checksum."""
+    return with_checksums(pack_documents(documents(spark, data_dir), tokenizer_file()))

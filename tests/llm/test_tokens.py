@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -55,7 +56,7 @@ def test_two_pieces_replace_a_loose_one():
 def test_packed_documents_are_gapless_and_whole(spark):
     texts = [None, *made_up_texts(60), "word " * 5000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = packing.pack(packing.token_pieces(docs, bpe.tokenizer_file(), capacity=64, with_ids=True), 64).collect()
+    rows = packing.pack(packing.token_pieces(docs, bpe.tokenizer_file(), capacity=64), 64).collect()
     exact = Tokenizer.from_file(bpe.tokenizer_file())
     for i, text in enumerate(texts):
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
@@ -68,6 +69,18 @@ def test_packed_documents_are_gapless_and_whole(spark):
     assert max(ends.values()) <= 64
 
 
+def test_packed_documents_hold_their_ids(spark):
+    texts = [None, "two words", "word " * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    packed = packing.pack_documents(docs, bpe.tokenizer_file())
+    rows = sorted(packed.collect(), key=lambda r: (r.doc_id, r.piece))
+    exact = Tokenizer.from_file(bpe.tokenizer_file())
+    for i, text in enumerate(texts):
+        assert sum((r.ids for r in rows if r.doc_id == i), []) == [*exact.encode(text or "", add_special_tokens=False).ids, 0]
+    sums = {(r.doc_id, r.piece): r.ids_crc32 for r in packing.with_checksums(packed).collect()}
+    assert sums == {(r.doc_id, r.piece): zlib.crc32(np.array(r.ids, dtype="<u4").tobytes()) for r in rows}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, bpe.tokenizer_file()).count() == 0
