@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.llm.tables import settled
+
 SLICES = 256
 
 
@@ -27,3 +29,28 @@ def ranked(df: DataFrame, group: str, key: str, slices: int = SLICES) -> DataFra
             .join(starts, (F.col(group) == F.col("__group")) & (F.col("__slice") == F.col("__part")))
             .withColumn("rank", F.col("__start") + F.col("__own"))
             .drop("__slice", "__own", "__group", "__part", "__start"))
+
+
+def in_order(df: DataFrame, group: str, *order: Column) -> DataFrame:
+    """Adds ``rank``: 0, 1, 2, ... within each value of ``group`` in the given
+    order, nulls being a value like others, and ``members``, the group's size.
+
+    Rows are range-partitioned by group and order, so that a large group is
+    spread over many sorted partitions.  Each partition numbers its own rows;
+    one small row per partition and group tells where they start.  Rows that
+    tie in everything take any order, and are spread like others.  ``df`` is
+    read twice; pass a table that is stored.
+    """
+    keys = [F.col(group), *order, F.col("__tie")]
+    placed = settled(df.withColumn("__tie", F.monotonically_increasing_id())
+                     .repartitionByRange(*keys).sortWithinPartitions(*keys).drop("__tie")
+                     .select("*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__row")))
+    runs = placed.groupBy(F.col(group).alias("__group"), "__part").agg(F.min("__row").alias("__first"), F.count("*").alias("__n"))
+    whole = Window.partitionBy("__group")
+    before = whole.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select("__group", F.col("__part").alias("__from"),
+                         (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first")).alias("__shift"),
+                         F.sum("__n").over(whole).alias("members"))
+    return (placed.join(starts, (F.col("__part") == F.col("__from")) & F.col(group).eqNullSafe(F.col("__group")))
+            .withColumn("rank", F.col("__row") + F.col("__shift"))
+            .drop("__group", "__from", "__part", "__row", "__shift"))
