@@ -18,8 +18,10 @@ RENAMED = {"VendorID": "vendor_code", "PULocationID": "pickup_zone", "DOLocation
 TIMES = {"tpep_pickup_datetime": "pickup_time", "tpep_dropoff_datetime": "dropoff_time"}
 
 
-def partner_trips(valid: DataFrame, declared: list[DeclaredColumn], trips: T.StructType) -> DataFrame:
-    """Well-formed feed rows, one per ``trip_ref``, on the trip columns.
+def partner_trips(valid: DataFrame, declared: list[DeclaredColumn], trips: T.StructType,
+                  keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Well-formed feed rows, one per ``trip_ref``, on the trip columns, after
+    the feed's own columns in ``keep``.
 
     Times keep their clock time.  Columns that the feed lacks are null.
     """
@@ -34,7 +36,7 @@ def partner_trips(valid: DataFrame, declared: list[DeclaredColumn], trips: T.Str
         source = name if name in TIMES else RENAMED.get(name, name)
         return F.col(source) if source in typed.columns else F.lit(None)
 
-    return typed.select(*[value(f.name).cast(f.dataType).alias(f.name) for f in trips.fields])
+    return typed.select(*keep, *[value(f.name).cast(f.dataType).alias(f.name) for f in trips.fields])
 
 
 def consolidate_trips(spark: SparkSession, trips: DataFrame, redelivery: DataFrame, feed: DataFrame, zones: DataFrame,

@@ -14,6 +14,8 @@ them repeatedly, or setting :attr:`StreamRun.every`, keeps results current.
   a Parquet table through the file sink, whose commit log makes each batch
   visible completely or not at all.
 * Ingest copies records to a Parquet table through the same file sink.
+* The watch on quiet zones keeps each zone's first and last pickup per slot of
+  time and writes all spells anew after every batch.
 * The feed upsert merges each batch into a stored table keyed by
   ``trip_ref``, keeping the latest version of each reference.
 """
@@ -23,11 +25,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.functions.columns import duration_micros, hour_of_day, wall_clock
+from meterline.functions.columns import duration_micros, floor_div, hour_of_day, wall_clock
 from meterline.plans.feed import merge_into_stored
 from meterline.plans.reports import attach_zones, render_hourly
 from meterline.sources.stored import read_stored, replace_parts
@@ -136,6 +138,46 @@ def stream_windowed_pickups(trips: DataFrame, run: StreamRun, window: str = WIND
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips").orderBy("window_start"))
 
 
+def quiet_spells(busy: DataFrame, quiet: dt.timedelta) -> DataFrame:
+    """What follows each slot with pickups: the zone, its last pickup there
+    (``quiet_from``), its next one (``quiet_until``, null if there is none yet)
+    and whether more than ``quiet`` lies between, or has passed since."""
+    following = F.lead("first").over(Window.partitionBy("PULocationID").orderBy("slot"))
+    newest = F.max("last").over(Window.partitionBy())  # a row per zone and slot, not per trip
+    return busy.select("PULocationID", F.col("last").alias("quiet_from"), following.alias("quiet_until"), newest.alias("_newest")).select(
+        "PULocationID", "quiet_from", "quiet_until",
+        (duration_micros("quiet_from", F.coalesce("quiet_until", "_newest")) > quiet // dt.timedelta(microseconds=1)).alias("is_quiet"))
+
+
+def stream_quiet_zones(trips: DataFrame, run: StreamRun, first: dt.datetime, end: dt.datetime,
+                       quiet: dt.timedelta = dt.timedelta(minutes=60)) -> None:
+    """Watches for zones without a pickup for more than ``quiet``, among the
+    pickups from ``first`` to before ``end``.
+
+    Pickups in one slot as long as ``quiet`` are never that far apart, so the
+    first and the last of each slot are all that has to be remembered, and a
+    record that arrives late changes them like any other.  Every batch writes
+    the spells to a folder of its own, which a repeated batch replaces; read
+    the newest with :func:`read_quiet_zones`.
+    """
+    slot = floor_div(duration_micros(wall_clock(EPOCH), PICKUP), quiet // dt.timedelta(microseconds=1))
+    busy = (trips.where(F.col("PULocationID").isNotNull() & (F.col(PICKUP) >= wall_clock(first)) & (F.col(PICKUP) < wall_clock(end)))
+            .groupBy("PULocationID", slot.alias("slot")).agg(F.min(PICKUP).alias("first"), F.max(PICKUP).alias("last")))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        quiet_spells(batch, quiet).coalesce(1).write.mode("overwrite").parquet(f"{run.output}/batch={batch_id}")
+
+    _run(busy.writeStream.outputMode("complete").option("checkpointLocation", run.checkpoint).foreachBatch(publish), run, trips.sparkSession)
+
+
+def read_quiet_zones(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The quiet spells after the newest batch: ``PULocationID``,
+    ``quiet_from`` and ``quiet_until`` (null while it lasts)."""
+    written = spark.read.parquet(run.output)
+    newest = written.agg(F.max("batch")).first()[0]
+    return written.where((F.col("batch") == newest) & F.col("is_quiet")).select("PULocationID", "quiet_from", "quiet_until")
+
+
 def stream_late_trip_drop(trips: DataFrame, run: StreamRun, lateness: str = "2 hours", window: str = WINDOW) -> None:
     """Counts records per pickup-time window, dropping records whose pickup
     is more than ``lateness`` behind the newest pickup seen (the watermark).
