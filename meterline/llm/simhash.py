@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from meterline.llm.batches import map_texts
 from meterline.llm.components import components
-from meterline.llm.tables import documents, settled, with_ids
+from meterline.llm.tables import KEY, documents, keep_chosen, settled
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -139,9 +139,10 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keeps the document with the smallest id of each group.  Of repeated rows
-    one stays; rows without an id go, since no group can name them."""
-    return with_ids(docs, near_duplicates(docs).where("doc_id = component_id").select("doc_id"))
+    """Keeps one document of each group, the one with the smallest id.  Rows
+    without an id and different texts under one id count as documents of
+    their own; of repeated rows one stays."""
+    return keep_chosen(docs, lambda keyed: near_duplicates(keyed, id=KEY).where(F.col(KEY) == F.col("component_id")))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

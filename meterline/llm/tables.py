@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from meterline.sources.readers import load
 
 FOLDS = 4
 HELD_OUT_FOLD = 2
+#: Name of the column that tells rows apart by id and text.
+KEY = "__row_key"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +39,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
             .select("label", "text"))
 
 
-def with_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``kept``.  A row that repeats the
-    id and text of another is dropped."""
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+def keep_chosen(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``choose`` picks by the column ``KEY``.
+
+    The key is made of a row's id and text, so that rows without an id and
+    different texts under one id are told apart.  Of rows that repeat both,
+    one stays.
+    """
+    name = F.lpad(F.coalesce(F.col("doc_id").cast("string"), F.lit("~")), 20, "0")
+    keyed = docs.withColumn(KEY, F.concat(name, F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)))
+    return keyed.join(choose(keyed).select(KEY), KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns)
 
 
 def settled(df: DataFrame) -> DataFrame:

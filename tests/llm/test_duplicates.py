@@ -103,3 +103,19 @@ def test_empty_tables(spark):
     assert block_names.exact_duplicates(docs).count() == 0
     assert simhash.near_duplicates(docs).count() == 0
     assert hilbert.hilbert_shards(docs, ["lang", "doc_id"]).count() == 0
+
+
+@pytest.mark.parametrize("drop", [block_names.drop_exact_duplicates, simhash.drop_near_duplicates])
+def test_no_text_is_lost_when_ids_repeat_or_are_missing(spark, drop):
+    a, b, c = "first text " * 9, "another one " * 2000, "something else entirely " * 5
+    rows = [(1, a), (5, a), (5, b), (None, b), (None, c), (None, c), (5, b), (7, None), (None, "")]
+    kept = drop(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted((row.text or "")[:9] for row in kept) == sorted(["", a[:9], b[:9], c[:9]])
+    assert (1, a) in map(tuple, kept) and (5, b) in map(tuple, kept)
+
+
+def test_every_row_gets_a_group(spark):
+    rows = [(5, "a"), (5, "b"), (None, "a"), (None, None), (5, "a ")]
+    found = block_names.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.keep_id or 0, row.group_size, row.kept) for row in found) == [
+        (0, 1, True), (5, 1, True), (5, 3, False), (5, 3, False), (5, 3, True)]
