@@ -20,7 +20,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import duration_micros, hour_of_day, truncate_bucket, wall_clock
+from meterline.functions.columns import duration_micros, floor_div, hour_of_day, truncate_bucket, wall_clock
 from meterline.plans.workspace import shared_root
 from meterline.sources.readers import load
 
@@ -251,24 +251,34 @@ def hourly_zone_demand(trips: DataFrame) -> DataFrame:
     return slots.join(counts, ["PULocationID", "slot"], "left").fillna({"pickups": 0})
 
 
+def past_demand(demand: DataFrame) -> DataFrame:
+    """Adds a zone's counts of earlier hours to each of its hours.
+
+    Frames go by the clock, not by rows, so the hour before is never one from
+    before a gap in the dates.  Hours whose day before is missing are left out.
+    """
+    hours = floor_div(duration_micros(wall_clock(dt.datetime(1970, 1, 1)), "slot"), 3_600_000_000)
+    w = Window.partitionBy("PULocationID").orderBy("_hours")
+    before = lambda n: F.max("pickups").over(w.rangeBetween(-n, -n))  # the one count n hours earlier
+    return demand.withColumn("_hours", hours).select(
+        *demand.columns,
+        before(1).alias("lag1"),
+        before(2).alias("lag2"),
+        before(24).alias("lag24"),
+        F.coalesce(before(168), before(24)).alias("lag168"),
+        F.avg("pickups").over(w.rangeBetween(-24, -1)).alias("mean24"),
+        hour_of_day("slot").alias("hour"),
+        F.weekday("slot").alias("weekday"),
+    ).where(F.col("lag24").isNotNull())
+
+
 def zone_demand_forecast(trips: DataFrame, test_start: dt.datetime = TEST_START) -> DataFrame:
     """Forecasts next-hour pickups per zone from the zone's past hourly
     counts (last hour, same hour a day and a week before, recent mean, hour
     of day, weekday).  Hours before ``test_start`` train the model; on the
     later ones its mean absolute error is reported against repeating the last
     hour's count."""
-    demand = hourly_zone_demand(trips)
-    w = Window.partitionBy("PULocationID").orderBy("slot")
-    feats = demand.select(
-        "*",
-        F.lag("pickups", 1).over(w).alias("lag1"),
-        F.lag("pickups", 2).over(w).alias("lag2"),
-        F.lag("pickups", 24).over(w).alias("lag24"),
-        F.coalesce(F.lag("pickups", 168).over(w), F.lag("pickups", 24).over(w)).alias("lag168"),
-        F.avg("pickups").over(w.rowsBetween(-24, -1)).alias("mean24"),
-        hour_of_day("slot").alias("hour"),
-        F.weekday("slot").alias("weekday"),
-    ).where(F.col("lag24").isNotNull())
+    feats = past_demand(hourly_zone_demand(trips))
     # one row per zone and hour: materialised once in the shared checkpoint
     # folder, so the training passes do not recompute the lag windows
     shared_root(trips.sparkSession)

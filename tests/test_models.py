@@ -3,6 +3,8 @@ days; clusters and outlier scores cover every eligible row."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from meterline.plans import models
@@ -38,3 +40,15 @@ def test_demand_forecast_beats_persistence(spark, sf_dir):
     r = models.zone_demand_forecast_job(spark, sf_dir).first()
     assert r.train_rows > 0 and r.test_rows > 0
     assert r.model_mae < r.baseline_mae
+
+
+def test_past_demand_goes_by_the_clock(spark):
+    at = lambda day, hour: dt.datetime(2026, 3, day, hour)
+    rows = [(1, at(day, hour), day * 100 + hour) for day in (1, 2, 9, 10) for hour in range(24)]
+    demand = spark.createDataFrame(rows, "PULocationID int, slot timestamp_ntz, pickups int")
+    found = {row.slot: row for row in models.past_demand(demand).collect()}
+    assert sorted({slot.day for slot in found}) == [2, 10]  # the 9th follows a gap
+    first, last = found[at(10, 0)], found[at(2, 5)]
+    assert (first.lag1, first.lag2, first.lag24, first.lag168) == (923, 922, 900, 900)
+    assert (last.lag1, last.lag24, last.lag168) == (204, 105, 105)
+    assert found[at(10, 3)].mean24 == sum([*range(903, 924), 1000, 1001, 1002]) / 24
