@@ -102,3 +102,11 @@ def test_redaction_keeps_columns_and_nulls(spark):
     out = personal_data.redact_documents(docs)
     assert out.dtypes == docs.dtypes
     assert sorted((r.doc_id, r.text is None) for r in out.collect()) == [(1, False), (2, False), (2, True)]
+
+
+def test_repeated_vectors_are_found_once(spark):
+    rows = [(i, [float(i % 7), float(i), 1.0]) for i in range(40)]
+    once, thrice = (neighbours.valid_vectors(spark.createDataFrame(made, "vec_id long, embedding array<double>").repartition(3))
+                    for made in (rows, rows * 3))
+    found = [sorted(map(tuple, neighbours.nearest_neighbours(v, v.where("vec_id % 10 = 0"), 5).collect())) for v in (once, thrice)]
+    assert found[0] == found[1] and len(found[0]) == 20
