@@ -23,12 +23,10 @@ from meterline.operators.dedupe import latest_per_key, merge_latest
 from meterline.plans import workspace
 from meterline.sources.readers import load
 from meterline.sources.sinks import write_parquet
-from meterline.sources.stored import read_stored, replace_parts, stored_parts
+from meterline.sources.stored import read_stored, replace_stored
 
 FEED_SPEC = "trip_feed_v1"
 ZONES_SPEC = "zones_v1"
-# Buckets of trip references in a new stored feed table.
-FEED_BUCKETS = 32
 # Time at which defaults for missing date and timestamp columns are taken.
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, 0, 0, 0)
 
@@ -111,32 +109,21 @@ def upsert_trip_feed(feed: DataFrame, target: DataFrame | None = None) -> DataFr
         latest_per_key(feed, "trip_ref", "sent_at")
 
 
-def merge_into_stored(feed: DataFrame, table: str, buckets: int = FEED_BUCKETS,
+def merge_into_stored(feed: DataFrame, table: str,
                       merge: Callable[[DataFrame, DataFrame | None], DataFrame] = upsert_trip_feed) -> None:
     """Merges feed rows into the stored table keyed by ``trip_ref``; ``merge``
     says what the table keeps of its own rows and the new ones.
 
-    The table is kept in ``buckets`` buckets of references (the number is
-    fixed when it is first filled); only buckets that the feed touches are
-    read and rewritten, in one commit.  Merging the same rows again leaves
-    the table as it is.
+    The table is replaced in one step.  Merging the same rows again leaves it
+    as it is.
     """
-    spark = feed.sparkSession
-    parts = stored_parts(spark, table)
-    if parts:
-        buckets = int(parts[0].split("-of-")[1])
-    bucket = F.concat(F.pmod(F.xxhash64("trip_ref"), F.lit(buckets)), F.lit(f"-of-{buckets}"))
-    target = None
-    if parts:
-        touched = {row[0] for row in feed.select(bucket).distinct().collect()}  # at most one row per bucket
-        target = read_stored(spark, table, touched)
-    replace_parts(merge(feed, target), table, bucket)
+    replace_stored(merge(feed, read_stored(feed.sparkSession, table)), table)
 
 
 def upsert_trip_feed_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merges the feed into the stored table (by default a new one) and
     returns the table."""
-    table = table or workspace.fresh_path(spark, "trip_feed_latest")
+    table = table or workspace.fresh_table("trip_feed_latest")
     merge_into_stored(load(spark, data_dir, "trip_feed"), table)
     return read_stored(spark, table)
 

@@ -53,7 +53,7 @@ def trip_feed_history(feed: DataFrame, history: DataFrame | None = None) -> Data
 def trip_feed_history_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merges the feed into the stored history (by default a new one) and
     returns the history."""
-    table = table or workspace.fresh_path(spark, "trip_feed_history")
+    table = table or workspace.fresh_table("trip_feed_history")
     merge_into_stored(load(spark, data_dir, "trip_feed"), table, merge=trip_feed_history)
     return read_stored(spark, table)
 

@@ -21,13 +21,15 @@ from meterline.plans import workspace
 from meterline.plans.reports import zone_popularity
 from meterline.sources.readers import load
 from meterline.sources.sinks import write_parquet
-from meterline.sources.stored import read_stored, replace_parts, stored_parts
+from meterline.sources.stored import read_stored, replace_stored
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 # Pickup window [start, end) that the redelivery replaces.
 WINDOW_START = dt.datetime(2026, 3, 1)
 WINDOW_END = dt.datetime(2026, 3, 4)
+# Column of the stored trips that names the window of the redelivery a row came with.
+CAME_WITH = "redelivered_for"
 # Columns that identify one trip when comparing deliveries.
 TRIP_IDENTITY = ["VendorID", PICKUP, DROPOFF, "PULocationID"]
 
@@ -139,28 +141,23 @@ def replace_slice(trips: DataFrame, redelivery: DataFrame) -> DataFrame:
 
 
 def store_trips(trips: DataFrame, table: str) -> None:
-    """Stores trips as a table with one part per pickup date."""
-    replace_parts(trips, table, _pickup_date(), lambda part: True)
-
-
-def _pickup_date():
-    return F.coalesce(F.date_format(F.col(PICKUP), "yyyy-MM-dd"), F.lit("none"))
+    """Stores delivered trips as a table, with :data:`CAME_WITH` empty."""
+    replace_stored(trips.withColumn(CAME_WITH, F.lit(None).cast("string")), table)
 
 
 def replace_redelivered_slice(spark: SparkSession, table: str, redelivery: DataFrame) -> DataFrame:
-    """Replaces the window's trips in the stored table by the redelivery.
+    """Replaces the window's trips in the stored table by the redelivery, in
+    one step, and returns the trips.
 
-    Only the window's dates are rewritten, in one commit.  Redelivered rows
-    with a pickup outside the window are kept in a part of their own, so that
-    applying the redelivery again replaces them too.  Returns the table.
+    Redelivered rows are marked, so that applying the redelivery again also
+    replaces those with a pickup outside the window.
     """
+    window = f"{WINDOW_START:%Y-%m-%d}/{WINDOW_END:%Y-%m-%d}"
     stored = read_stored(spark, table)
-    strays = f"redelivered-{WINDOW_START:%Y-%m-%d}-{WINDOW_END:%Y-%m-%d}"
-    dates = {f"{WINDOW_START + dt.timedelta(days=n):%Y-%m-%d}" for n in range((WINDOW_END - WINDOW_START).days)}
-    rows = redelivery.select(*[F.col(f.name).cast(f.dataType) for f in stored.schema.fields])
-    replace_parts(rows, table, F.when(in_window(), _pickup_date()).otherwise(F.lit(strays)),
-                  lambda part: part in dates or part == strays)
-    return read_stored(spark, table)
+    kept = stored.where(~F.coalesce(in_window(), F.lit(False)) & ~F.col(CAME_WITH).eqNullSafe(window))
+    fresh = redelivery.withColumn(CAME_WITH, F.lit(window)).select(*[F.col(f.name).cast(f.dataType) for f in stored.schema.fields])
+    replace_stored(kept.unionByName(fresh), table)
+    return read_stored(spark, table).drop(CAME_WITH)
 
 
 def replace_redelivered_slice_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -175,15 +172,15 @@ def replace_redelivered_slice_job(spark: SparkSession, data_dir: str, table: str
         out = workspace.fresh_path(spark, "trips_version")
         write_parquet(replace_slice(trips, redelivery), out, num_files=None, max_rows_per_file=None)
         return spark.read.parquet(out)
-    if stored_parts(spark, table) is None:
+    if read_stored(spark, table) is None:
         store_trips(trips, table)
     return replace_redelivered_slice(spark, table, redelivery)
 
 
 def redeliver_into_stored_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores the delivered trips by pickup date, replaces the redelivered
-    days in that table in one commit and returns the table."""
-    return replace_redelivered_slice_job(spark, data_dir, workspace.fresh_path(spark, "trips_stored"))
+    """Stores the delivered trips, replaces the redelivered days in that table
+    in one step and returns the table."""
+    return replace_redelivered_slice_job(spark, data_dir, workspace.fresh_table("trips_stored"))
 
 
 REPLACE_REDELIVERED_SLICE_SQL = f"""
@@ -270,6 +267,8 @@ REASONS = ["pickup_outside_span", "dropoff_before_pickup", "bad_distance", "unkn
 # Pickup span [start, end) of the trip month.
 SPAN_START = dt.datetime(2026, 3, 1)
 SPAN_END = dt.datetime(2026, 4, 1)
+# Copies of one record that one task writes in a row.
+COPIES_AT_ONCE = 10_000
 
 
 def validate(trips: DataFrame, zones: DataFrame, once: Column | None = None) -> DataFrame:
@@ -294,7 +293,12 @@ def validate(trips: DataFrame, zones: DataFrame, once: Column | None = None) ->
         (F.col("_copy") > 1) & (F.lit(True) if once is None else once),
     ]
     reasons = F.filter(F.array(*[F.when(c, F.lit(r)) for c, r in zip(checks, REASONS)]), lambda x: x.isNotNull())
-    copies = joined.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    # many copies are written in blocks, which are dealt over all tasks
+    block = F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPIES_AT_ONCE)))
+    blocks = joined.select("*", block.alias("_block")).repartition(*cols, "_block")
+    first = F.col("_block") * COPIES_AT_ONCE + 1
+    last = F.least(F.col("_copies"), first + COPIES_AT_ONCE - 1)
+    copies = blocks.select("*", F.explode(F.sequence(first, last)).alias("_copy"))
     return copies.select(*cols, reasons.alias("reasons"))
 
 

@@ -41,6 +41,11 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/meterline/{name}-{uuid.uuid4().hex}"
 
 
+def fresh_table(name: str) -> str:
+    """A new, unused name for a catalog table of one run of a job."""
+    return f"{name}_{uuid.uuid4().hex}"
+
+
 def fresh_jdbc_url(name: str) -> str:
     """An in-process Derby database, unique to this call.
 

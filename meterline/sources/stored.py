@@ -1,91 +1,44 @@
-"""Tables that jobs change in place, one part at a time.
+"""Catalog tables that jobs replace as a whole.
 
-A stored table is a folder of Parquet parts (a pickup date, or a bucket of
-keys) and a list of the parts that are current.  A change writes the parts it
-touches to new folders and then puts one new list in place, so a reader sees
-the table before or after the change and never a mix, and untouched parts are
-not rewritten.  A change cut short leaves the old list current; running it
-again is safe.  Of two changes made at the same time the later one fails.
+A change writes the new table to a folder of its own, and then one ``ALTER
+TABLE`` points the catalog table there, so a reader sees the table before or
+after the change and never a mix.  A change cut short leaves the table as it
+was; running it again is safe.  Let one job at a time change a table: of two
+changes that begin with the same rows, the later one wins.
 
-Folders of earlier lists stay, for readers that still use them.  Read these
-tables with :func:`read_stored`, not from the folder directly.
+The catalog must be one that all readers share and that outlives the session.
+The last :data:`VERSIONS` versions that a process wrote stay for readers that
+still use them; older ones are overwritten by new ones.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable
+from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 
-PART = "stored_part"
+from meterline.plans.workspace import fresh_path
 
+VERSIONS = 3
+#: Folders that this process wrote for each table, oldest first.
+_written: dict[str, list[str]] = defaultdict(list)
 
-def _hadoop(spark: SparkSession, path: str):
-    names = spark.sparkContext._jvm.org.apache.hadoop.fs
-    folder = names.Path(path)
-    return names, folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-
-def _current(spark: SparkSession, path: str) -> tuple[int, dict | None]:
-    """Number and content of the current list; (0, None) for a new table."""
-    _, folder, fs = _hadoop(spark, f"{path}/versions")
-    if not fs.exists(folder):
-        return 0, None
-    names = [s.getPath().getName() for s in fs.listStatus(folder)]
-    numbers = [int(n.removesuffix(".json")) for n in names if n.endswith(".json") and not n.startswith(".")]
-    if not numbers:
-        return 0, None
-    number = max(numbers)
-    listed = spark.read.text(f"{path}/versions/{number:012d}.json", wholetext=True).first()[0]
-    return number, json.loads(listed)
-
-
-def _commit(spark: SparkSession, path: str, number: int, content: dict) -> None:
-    """Puts a list in place under its number; fails if the number is taken."""
-    names, draft, fs = _hadoop(spark, f"{path}/versions/.{uuid.uuid4().hex}")
-    out = fs.create(draft)
-    out.write(bytearray(json.dumps(content).encode()))
-    out.close()
-    context = names.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    no_overwrite = spark.sparkContext._gateway.new_array(getattr(names, "Options$Rename"), 0)
-    context.rename(fs.makeQualified(draft), fs.makeQualified(names.Path(f"{path}/versions/{number:012d}.json")), no_overwrite)
-
-
-def stored_parts(spark: SparkSession, path: str) -> list[str] | None:
-    """Names of the table's current parts; None if there is no table."""
-    listed = _current(spark, path)[1]
-    return None if listed is None else sorted(listed["parts"])
-
-
-def read_stored(spark: SparkSession, path: str, parts: set[str] | None = None) -> DataFrame | None:
-    """The current table, or only the named parts; None if there is none."""
-    listed = _current(spark, path)[1]
-    if listed is None:
+def read_stored(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current table; None if there is none."""
+    if not spark.catalog.tableExists(table):
         return None
-    schema = T.StructType.fromJson(listed["schema"])
-    folders = [f"{path}/{folder}" for name, folder in sorted(listed["parts"].items()) if parts is None or name in parts]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-
-
-def replace_parts(rows: DataFrame, path: str, part: Column, replaced: Callable[[str], bool] = lambda name: False,
-                  spread: bool = True) -> None:
-    """Writes ``rows`` as new parts, named by ``part``, in one commit.
-
-    A part of the same name is replaced, and so is every part for which
-    ``replaced`` is true.  ``spread`` deals the rows by part first, so that a
-    part has few files and a large one is split over several tasks; without
-    it rows are written as they lie.
-    """
-    spark = rows.sparkSession
-    number, listed = _current(spark, path)
-    data = f"data/{uuid.uuid4().hex}"
-    named = rows.withColumn(PART, part.cast("string"))
-    (named.hint("rebalance", PART) if spread else named).write.partitionBy(PART).parquet(f"{path}/{data}")
-    _, folder, fs = _hadoop(spark, f"{path}/{data}")
-    written = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
-    parts = {name: place for name, place in (listed or {"parts": {}})["parts"].items() if not replaced(name)}
-    parts |= {name.split("=", 1)[1]: f"{data}/{name}" for name in written if name.startswith(f"{PART}=")}
-    _commit(spark, path, number + 1, {"schema": rows.schema.jsonValue(), "parts": parts})
+    spark.catalog.refreshTable(table)  # another session may have changed it
+    return spark.table(table)
+
+
+def replace_stored(rows: DataFrame, table: str) -> None:
+    """Makes ``rows`` the table's content; they may be computed from it."""
+    spark, written = rows.sparkSession, _written[table]
+    folder = written[0] if len(written) == VERSIONS else fresh_path(spark, table)
+    rows.write.mode("overwrite").parquet(folder)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    else:
+        spark.catalog.createTable(table, folder, "parquet", rows.schema)
+    written[:] = [*(f for f in written if f != folder), folder]

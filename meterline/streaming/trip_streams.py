@@ -8,7 +8,7 @@ them repeatedly, or setting :attr:`StreamRun.every`, keeps results current.
 
 * Aggregates (hourly counts, zone popularity, windowed pickups, the
   late-dropping window count) keep running counts in the state store and
-  publish the result after each batch in one commit
+  replace the published catalog table after each batch
   (:mod:`meterline.sources.stored`).
 * Deduplication keeps the seen records in state and appends first copies to
   a Parquet table through the file sink, whose commit log makes each batch
@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from meterline.functions.columns import duration_micros, floor_div, hour_of_day, wall_clock
 from meterline.plans.feed import merge_into_stored
 from meterline.plans.reports import attach_zones, render_hourly
-from meterline.sources.stored import read_stored, replace_parts
+from meterline.sources.stored import read_stored, replace_stored
 
 PICKUP = "tpep_pickup_datetime"
 # Length of the pickup windows counted by the windowed streams.
@@ -60,6 +60,8 @@ class StreamRun:
     """Where a streaming job keeps its state and its result."""
 
     checkpoint: str
+    # A folder, or the name of a catalog table for jobs that replace their
+    # whole result: counts, windows and the feed upsert.
     output: str
     # Partitions of the operator state, fixed when the checkpoint is first
     # used; None keeps the session's spark.sql.shuffle.partitions.
@@ -103,7 +105,15 @@ def _run(writer, run: StreamRun, spark: SparkSession) -> None:
 def _publish(result: DataFrame, run: StreamRun) -> None:
     """Replaces the published result; its last step is a sort, whose order
     one file keeps."""
-    replace_parts(result.coalesce(1), run.output, F.lit("all"), lambda part: True, spread=False)
+    replace_stored(result.coalesce(1), run.output)
+
+
+def _published(spark: SparkSession, run: StreamRun, batch_id: int) -> DataFrame | None:
+    """What earlier batches published, which only the first may lack."""
+    previous = read_stored(spark, run.output)
+    if previous is None and batch_id:
+        raise RuntimeError(f"table {run.output} of earlier batches is gone; the session needs a catalog that outlives it")
+    return previous
 
 
 def _publish_complete(stream: DataFrame, run: StreamRun, finish) -> None:
@@ -194,7 +204,7 @@ def stream_late_trip_drop(trips: DataFrame, run: StreamRun, lateness: str = "2 h
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()  # read twice below
         try:
-            previous = read_stored(batch.sparkSession, run.output)
+            previous = _published(batch.sparkSession, run, batch_id)
             merged = batch if previous is None else (
                 previous.join(batch.select("window_start"), "window_start", "left_anti").unionByName(batch))
             _publish(merged.orderBy("window_start"), run)
@@ -243,11 +253,8 @@ def stream_feed_upsert(feed: DataFrame, run: StreamRun) -> None:
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # read for its buckets and for its rows
-        try:
-            merge_into_stored(batch, run.output)
-        finally:
-            batch.unpersist()
+        _published(batch.sparkSession, run, batch_id)
+        merge_into_stored(batch, run.output)
 
     _run(feed.writeStream.option("checkpointLocation", run.checkpoint).foreachBatch(merge), run, feed.sparkSession)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators import compare, dedupe
 from meterline.plans import feed, redelivery
+from meterline.plans.workspace import fresh_table
 from meterline.sources import stored
 from tests.helpers import assert_same_rows, rows_of
 
@@ -113,36 +114,48 @@ def _same(a, b):
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def test_redelivery_changes_the_stored_table_and_only_its_days(spark, sf_dir, scratch):
+def test_redelivery_changes_the_stored_table_in_one_step(spark, sf_dir):
     trips, redelivered = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("trips", "trip_redelivery"))
     # a pickup outside the window, made up for the test, must not double either
     stray = redelivered.limit(1).withColumn("tpep_pickup_datetime", F.lit("2026-03-20 10:00:00").cast("timestamp_ntz"))
     redelivered = redelivered.unionByName(stray)
-    table = f"{scratch}/trips"
+    table = fresh_table("trips")
     redelivery.store_trips(trips, table)
-    before = stored.read_stored(spark, table)
-    untouched = {f for f in before.inputFiles() if "2026-03-10" in f}
+    before = stored.read_stored(spark, table).drop(redelivery.CAME_WITH)
     expected = redelivery.replace_slice(trips, redelivered)
     for _ in range(2):
         assert _same(redelivery.replace_redelivered_slice(spark, table, redelivered), expected)
-    assert untouched and untouched <= set(stored.read_stored(spark, table).inputFiles())
     assert _same(before, trips)  # a reader that began before the change still sees the old table
 
 
-def test_batches_merged_into_one_stored_table_all_remain(spark, small_dir, scratch):
+def test_batches_merged_into_one_stored_table_all_remain(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/trip_feed.parquet")
-    table = f"{scratch}/feed"
+    table = fresh_table("feed")
     feed.merge_into_stored(rows.limit(0), table)
     assert stored.read_stored(spark, table).count() == 0
     for piece in rows.randomSplit([1.0, 1.0], seed=5) + [rows]:
-        feed.merge_into_stored(piece, table, buckets=4)
+        feed.merge_into_stored(piece, table)
     assert _same(stored.read_stored(spark, table), feed.upsert_trip_feed(rows))
 
 
-def test_of_two_changes_at_once_the_later_fails(spark, scratch):
-    table = f"{scratch}/t"
-    rows = spark.range(3)
-    stored.replace_parts(rows, table, F.lit("a"))
-    with pytest.raises(Exception, match="exist"):
-        stored._commit(spark, table, 1, {"schema": rows.schema.jsonValue(), "parts": {}})
-    assert stored.read_stored(spark, table).count() == 3
+def test_a_change_cut_short_leaves_the_stored_table(spark):
+    table = fresh_table("t")
+    for n in range(1, 6):
+        stored.replace_stored(spark.range(n), table)
+        with pytest.raises(Exception, match="stopped"):  # a stop made up for the test
+            stored.replace_stored(spark.range(9).where(F.raise_error(F.lit("stopped")).isNull()), table)
+        assert stored.read_stored(spark, table).count() == n
+    assert len(stored._written[table]) <= stored.VERSIONS
+
+
+def test_many_copies_of_one_record_are_written_by_several_tasks(spark, small_dir):
+    trips, zones = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("trips", "zones"))
+    copies = trips.limit(1).crossJoin(spark.range(95_000)).drop("id")
+    checked = redelivery.validate(copies, zones).withColumn("task", F.spark_partition_id())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = checked.groupBy("task").agg(F.count("*").alias("n"), F.count_if(F.array_contains("reasons", "repeat")).alias("repeats")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(found) > 2
+    assert (sum(r.n for r in found), sum(r.repeats for r in found)) == (95_000, 94_999)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterline.plans import feed_history, fleet, month_table
 from meterline.plans.feed import merge_into_stored, upsert_trip_feed
+from meterline.plans.workspace import fresh_table
 from meterline.sources.stored import read_stored
 from tests.conftest import duckdb_over
 from tests.helpers import assert_matches_sql, rows_of
@@ -38,12 +39,13 @@ def test_trips_under_way(spark):
         (at(1, 9), 1, 0.5), (at(1, 10), 3, round(1.5 + second, 9)), (at(1, 11), 2, round(1 + second, 9)), (at(1, 12), 1, 0.25)]
 
 
-def test_history_does_not_depend_on_batches(spark, small_dir, scratch):
+def test_history_does_not_depend_on_batches(spark, small_dir):
     feed = spark.read.parquet(f"{small_dir}/trip_feed.parquet")
     whole = feed_history.trip_feed_history(feed)
+    table = fresh_table("history")
     for piece in [*feed.randomSplit([1.0, 1.0], seed=9), feed]:
-        merge_into_stored(piece, f"{scratch}/history", buckets=4, merge=feed_history.trip_feed_history)
-    stored = read_stored(spark, f"{scratch}/history")
+        merge_into_stored(piece, table, merge=feed_history.trip_feed_history)
+    stored = read_stored(spark, table)
     assert stored.exceptAll(whole).isEmpty() and whole.exceptAll(stored).isEmpty()
     current, latest = whole.where("is_current").drop(*feed_history.SPAN_COLUMNS), upsert_trip_feed(feed)
     assert current.exceptAll(latest).isEmpty() and latest.exceptAll(current).isEmpty()

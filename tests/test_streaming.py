@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators.dedupe import dedupe
 from meterline.plans import feed, reports
+from meterline.plans.workspace import fresh_table
 from meterline.streaming import trip_streams as ts
 
 
@@ -28,8 +29,8 @@ def _land(df, landing, pieces, parts):
         seq.where(cond).drop("_seq").coalesce(1).write.mode("append").parquet(landing)
 
 
-def _run_with_restart(spark, source, scratch, job, parts=3, split=(1,)):
-    landing, run = f"{scratch}/landing", ts.StreamRun(f"{scratch}/checkpoint", f"{scratch}/out")
+def _run_with_restart(spark, source, scratch, job, parts=3, split=(1,), output=None):
+    landing, run = f"{scratch}/landing", ts.StreamRun(f"{scratch}/checkpoint", output or fresh_table("out"))
     arrivals = [list(range(0, split[0])), list(range(split[0], parts))]
     for arrival in arrivals:
         _land(source, landing, arrival, parts)
@@ -69,9 +70,9 @@ def test_stream_windowed_pickups(spark, trips, scratch):
 
 
 def test_stream_dedupe_and_ingest(spark, trips, scratch):
-    run = _run_with_restart(spark, trips, f"{scratch}/d", ts.stream_dedupe_trips)
+    run = _run_with_restart(spark, trips, f"{scratch}/d", ts.stream_dedupe_trips, output=f"{scratch}/d/out")
     assert _same(spark.read.parquet(run.output), dedupe(trips))
-    run = _run_with_restart(spark, trips, f"{scratch}/i", ts.stream_ingest)
+    run = _run_with_restart(spark, trips, f"{scratch}/i", ts.stream_ingest, output=f"{scratch}/i/out")
     assert _same(spark.read.parquet(run.output), trips)
 
 
@@ -115,7 +116,7 @@ def test_late_records_beyond_the_allowed_lateness_are_dropped(spark, scratch):
 
     schema = "tpep_pickup_datetime timestamp_ntz, n int"
     t = dt.datetime(2026, 3, 5)
-    landing, run = f"{scratch}/landing", ts.StreamRun(f"{scratch}/checkpoint", f"{scratch}/out")
+    landing, run = f"{scratch}/landing", ts.StreamRun(f"{scratch}/checkpoint", fresh_table("out"))
     first = spark.createDataFrame([(t.replace(hour=10), 1), (t.replace(hour=12, minute=10), 2)], schema)
     second = spark.createDataFrame([(t.replace(hour=8), 3), (t.replace(hour=12, minute=20), 4)], schema)
     for batch in (first, second):
@@ -136,9 +137,17 @@ def test_windows_keep_wall_clock_times_where_clocks_change(spark, scratch):
         rows = spark.createDataFrame([("2026-03-08 02:20:00",), ("2026-03-08 03:20:00",)], "t string").select(
             F.col("t").cast("timestamp_ntz").alias("tpep_pickup_datetime"))
         rows.write.parquet(f"{scratch}/landing")
-        run = ts.StreamRun(f"{scratch}/checkpoint", f"{scratch}/out")
+        run = ts.StreamRun(f"{scratch}/checkpoint", fresh_table("out"))
         ts.stream_late_trip_drop(ts.file_stream(spark, f"{scratch}/landing", rows.schema, None), run)
         got = [tuple(r) for r in ts.read_result(spark, run).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [(dt.datetime(2026, 3, 8, h, 15), dt.datetime(2026, 3, 8, h, 30), 1) for h in (2, 3)]
+
+
+def test_a_lost_table_of_earlier_windows_stops_the_stream(spark, trips, scratch):
+    run = _run_with_restart(spark, trips, scratch, ts.stream_late_trip_drop)
+    spark.sql(f"DROP TABLE {run.output}")
+    _land(trips, f"{scratch}/landing", [0], 3)
+    with pytest.raises(Exception, match="is gone"):
+        ts.stream_late_trip_drop(ts.file_stream(spark, f"{scratch}/landing", trips.schema), run)
