@@ -11,23 +11,26 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.llm.batches import map_texts, text_slices
-from meterline.llm.tables import documents, held_out
+from meterline.llm.tables import documents, held_out, settled
 
 GRAM = 4
-#: Documents of each language to learn from and n-grams kept, at most.
+#: About so many documents of each language are learned from, or all it has.
 SAMPLE = 2_000
-GRAMS = 20_000
+#: An n-gram that makes up less of a language's n-grams tells nothing.
+RARE = 2e-6
 #: An n-gram this much rarer than in another language is borrowed from it,
 #: as in quotations, and does not count as the language's own.
 BORROWED = 0.1
-CELLS = 1 << 20
-#: Bits of a mixed hash where the cell numbers begin.
-SHIFTS = (0, 21, 43)
+#: Cells for each n-gram of the language that has most, and looked up for one.
+ROOM = 16
+HASHES = 3
+#: Languages that a word of a cell has bits for.
+WORD_BITS = 64
 UNKNOWN = "und"
 SLICE_BYTES = 1_000_000
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
@@ -62,29 +65,47 @@ def pieces(text: str) -> list[str]:
 
 
 class LanguageFilters:
-    """Bit-sliced Bloom filters of the n-grams of each language."""
+    """Bit-sliced Bloom filters of the n-grams of each language.
+
+    A cell has as many words as the languages need.
+    """
 
     def __init__(self, found: dict[str, np.ndarray]):
-        if len(found) > 64:
-            raise ValueError("a cell has room for 64 languages")
         self.languages = sorted(found)
-        self.cells = np.zeros(CELLS, dtype=np.min_scalar_type((1 << len(found)) - 1))
+        most = max(map(len, found.values()), default=0)
+        size = 1 << max(10, (ROOM * most).bit_length())
+        narrow = np.min_scalar_type((1 << min(len(found), WORD_BITS)) - 1)
+        self.words = [np.zeros(size, dtype=narrow) for _ in range(0, len(found), WORD_BITS)]
         for i, language in enumerate(self.languages):
-            for shift in SHIFTS:
-                np.bitwise_or.at(self.cells, self._places(found[language], shift), self.cells.dtype.type(1 << i))
-        full = np.array([(self.cells >> i & 1).mean() for i in range(len(found))])
-        self.by_chance = full ** len(SHIFTS)
-
-    @staticmethod
-    def _places(found: np.ndarray, shift: int) -> np.ndarray:
-        return (found >> np.uint64(shift)) & np.uint64(CELLS - 1)
+            word = self.words[i // WORD_BITS]
+            for places in self._places(found[language]):
+                word[places] |= word.dtype.type(1 << i % WORD_BITS)
+        full = np.array([np.count_nonzero(word & bit) / size for word, bit in self._bits()])
+        self.by_chance = full ** HASHES
+
+    def _bits(self):
+        """The word and the bit in it of each language."""
+        for i in range(len(self.languages)):
+            word = self.words[i // WORD_BITS]
+            yield word, word.dtype.type(1 << i % WORD_BITS)
+
+    def _places(self, found: np.ndarray) -> list[np.ndarray]:
+        """The cells of each n-gram, by two halves of its hash."""
+        low, step = found & np.uint64(0xFFFFFFFF), found >> np.uint64(32) | np.uint64(1)
+        return [low + np.uint64(i) * step & np.uint64(len(self.words[0]) - 1) for i in range(HASHES)]
 
     def hits(self, found: np.ndarray) -> np.ndarray:
         """How many of the n-grams each language contains."""
-        masks = self.cells[self._places(found, SHIFTS[0])]
-        for shift in SHIFTS[1:]:
-            masks = masks & self.cells[self._places(found, shift)]
-        return np.array([np.count_nonzero(masks & masks.dtype.type(1 << i)) for i in range(len(self.languages))])
+        if not self.words:
+            return np.zeros(0)
+        places, hits = self._places(found), []
+        for first, word in enumerate(self.words):
+            masks = word[places[0]]
+            for place in places[1:]:
+                masks = masks & word[place]
+            here = min(WORD_BITS, len(self.languages) - first * WORD_BITS)
+            hits += [np.count_nonzero(masks & masks.dtype.type(1 << i)) for i in range(here)]
+        return np.array(hits)
 
     def predict(self, text: str, letters: np.ndarray) -> tuple[str, float]:
         """The language and its share of all corrected hits."""
@@ -104,9 +125,9 @@ def learn(docs: DataFrame) -> LanguageFilters:
     """Builds the filters from texts with a known ``lang`` outside the
     held-out fold."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE).select("doc_id")
-    sample = known.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))  # a row per language
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) / (1 << 31)
+    sample = known.join(F.broadcast(sizes), "lang").where(part * F.col("size") < SAMPLE).select("lang", "text")
 
     def count(batches):
         letters = letter_table()
@@ -121,9 +142,11 @@ def learn(docs: DataFrame) -> LanguageFilters:
                                                       pa.array(times)], names=["lang", "gram", "times"])
 
     counted = sample.mapInArrow(count, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
-    often = Window.partitionBy("lang").orderBy(F.desc("times"), "gram")
-    kept = counted.withColumn("n", F.row_number().over(often)).where(F.col("n") <= GRAMS).select("lang", "gram", "times").toPandas()
-    share = kept["times"] / kept.groupby("lang")["times"].transform("sum")
+    counted = settled(counted)
+    totals = counted.groupBy("lang").agg(F.sum("times").alias("total"))
+    kept = (counted.join(F.broadcast(totals), "lang").withColumn("share", F.col("times") / F.col("total"))
+            .where(F.col("share") >= RARE).select("lang", "gram", "share").toPandas())  # at most 1 / RARE a language
+    share = kept["share"]
     kept = kept[share >= BORROWED * share.groupby(kept["gram"]).transform("max")]
     return LanguageFilters({language: part["gram"].to_numpy().view(np.uint64) for language, part in kept.groupby("lang")})
 
