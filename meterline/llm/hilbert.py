@@ -58,33 +58,38 @@ def hilbert_order(dimensions: int, bits: int) -> np.ndarray:
     return order
 
 
-def _numeric(df: DataFrame, columns: list[str]) -> dict[str, Column]:
-    """Each column as a number in the same order.  Of a string it holds the
-    seven bytes after the prefix that all its values share."""
-    strings = [name for name, kind in df.dtypes if name in columns and kind == "string"]
-    shared = {}
-    if strings:
-        ends = df.agg(*[f(name).alias(f"{k}{i}") for i, name in enumerate(strings) for k, f in (("low", F.min), ("high", F.max))]).first()
-        for i, name in enumerate(strings):
-            low, high = (ends[f"{k}{i}"] or "" for k in ("low", "high"))
-            shared[name] = next((n for n, (a, b) in enumerate(zip(low, high)) if a != b), min(len(low), len(high)))
-    return {name: F.conv(F.rpad(F.hex(F.substring(name, shared[name] + 1, 7).cast("binary")).substr(1, 14), 14, "0"), 16, 10).cast("long")
-            if name in shared else F.col(name).cast("double") for name in columns}
+def text_limits(df: DataFrame, column: str, steps: list[float]) -> list[str]:
+    """The values that stand at the given shares of all non-null rows when
+    these are sorted by the whole text.
+
+    Rows that share a value are counted first.  The distinct values are
+    sorted over many tasks; one row per task tells where it starts.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    dealt = settled(counts.repartitionByRange("value").select("*", F.spark_partition_id().alias("part")))
+    parts = dealt.groupBy("part").agg(F.sum("n").alias("rows"))
+    upto = F.sum("rows").over(Window.orderBy("part"))
+    starts = parts.select("part", (upto - F.col("rows")).alias("start"), F.sum("rows").over(Window.partitionBy()).alias("total"))
+    end = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    placed = dealt.join(F.broadcast(starts), "part").withColumn("end", end)
+    reached = F.exists(F.array(*map(F.lit, steps)), lambda s: (s * F.col("total") <= F.col("end")) & (s * F.col("total") > F.col("end") - F.col("n")))
+    return sorted((row["value"] for row in placed.where(reached).select("value").collect()), key=str.encode)  # one per step at most
 
 
 def curve_positions(df: DataFrame, columns: list[str], bits: int = CELL_BITS) -> DataFrame:
     """Adds ``cell``, the row's position on the curve over ``columns``.
 
-    Range limits come from quantiles over all rows; nulls are in the lowest
-    range.
+    Range limits come from quantiles over all rows, of whole texts too; nulls
+    are in the lowest range.
     """
-    numbers = _numeric(df, columns)
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    limits = df.agg(*[F.percentile_approx(number, steps, 1000).alias(f"q{i}") for i, number in enumerate(numbers.values())]).first()
+    texts = {name for name, kind in df.dtypes if name in columns and kind == "string"}
+    numbers = [name for name in columns if name not in texts]
+    found = df.agg(F.lit(0), *[F.percentile_approx(F.col(name).cast("double"), steps, 1000).alias(name) for name in numbers]).first()
     cell = F.lit(0)
-    for i, number in enumerate(numbers.values()):
-        above = [F.when(number > limit, 1).otherwise(0) for limit in limits[i] or []]
-        cell = cell * (1 << bits) + reduce(Column.__add__, above, F.lit(0))
+    for name in columns:
+        value, limits = (F.col(name), text_limits(df, name, steps)) if name in texts else (F.col(name).cast("double"), found[name] or [])
+        cell = cell * (1 << bits) + reduce(Column.__add__, [F.when(value > limit, 1).otherwise(0) for limit in limits], F.lit(0))
     return df.withColumn("cell", F.element_at(F.lit(hilbert_order(len(columns), bits)), (cell + 1).cast("int")))
 
 
