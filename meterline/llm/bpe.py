@@ -12,7 +12,6 @@ merge differently with the token before it.  Exactly one token qualifies.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import re
@@ -247,32 +246,14 @@ def encode_documents(docs: DataFrame, path: str, id: str = "doc_id", text: str =
     return map_texts(docs, [id], text, schema, start)
 
 
-def round_trip_digests(docs: DataFrame, path: str, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encodes and decodes every text and returns only the number of ids and
-    SHA-256 digests of the ids (decimal, joined by commas) and of the decoded
-    text, for comparing tokenizers without moving the ids."""
-    definition = shared_definition(docs.sparkSession, path)
-    schema = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()),
-                           T.StructField("decoded_sha256", T.StringType())])
-
-    def start():
-        encoder = Encoder(definition.value)
-        decimal = {i: str(i) for i in encoder.octets}
-
-        def work(texts):
-            counts, of_ids, of_texts = [], [], []
-            for found in encoder.encode(texts):
-                ids = np.frombuffer(found, dtype="<u4").tolist()
-                counts.append(len(ids))
-                of_ids.append(hashlib.sha256(",".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
-                of_texts.append(hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
-            return [counts, of_ids, of_texts]
-
-        return work
-
-    return map_texts(docs, [id], text, schema, start)
+def round_trip_digests(encoded: DataFrame, id: str = "doc_id") -> DataFrame:
+    """The number of ids and SHA-256 digests of the ids (decimal, joined by
+    commas) and of the decoded text, for comparing tokenizers."""
+    return encoded.select(id, F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes and decodes the whole documents table."""
-    return round_trip_digests(documents(spark, data_dir), tokenizer_file())
+    return round_trip_digests(encode_documents(documents(spark, data_dir), tokenizer_file()))

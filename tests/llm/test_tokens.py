@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import zlib
 
@@ -84,4 +85,15 @@ def test_packed_documents_hold_their_ids(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, bpe.tokenizer_file()).count() == 0
-    assert bpe.round_trip_digests(docs, bpe.tokenizer_file()).count() == 0
+    assert bpe.round_trip_digests(bpe.encode_documents(docs, bpe.tokenizer_file())).count() == 0
+
+
+def test_round_trip_columns_equal_the_library(spark):
+    texts = [None, *made_up_texts(80), "word " * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    exact = Tokenizer.from_file(bpe.tokenizer_file())
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    found = {r.doc_id: tuple(r)[1:] for r in bpe.round_trip_digests(bpe.encode_documents(docs, bpe.tokenizer_file())).collect()}
+    for i, text in enumerate(texts):
+        ids = exact.encode(text or "", add_special_tokens=False).ids
+        assert found[i] == (len(ids), digest(",".join(map(str, ids))), digest(exact.decode(ids, skip_special_tokens=False)))
