@@ -25,9 +25,8 @@ from meterline.llm.calibration import fit_logistic, sigmoid
 from meterline.llm.tables import documents, held_out, labelled_sample, settled
 from meterline.sources.readers import load
 
-#: Labelled documents to learn from and lexicon entries kept, at most.
+#: Labelled documents to learn from, at most.
 SAMPLE = 20_000
-ENTRIES = 5_000
 TOXIC_FROM = 0.3
 #: Lengths of the stems that are tried for each word.
 STEMS = range(4, 8)
@@ -41,23 +40,33 @@ MEMORY_WORDS = 250_000
 WORD = re.compile(r"[^\W\d_]+|[.!?;:\n\"“”«»]")
 CLAUSE_END = set(".!?;\n")
 #: Closed word classes of the grammar in English, German, French and Spanish.
-TARGETS = set("you your yours u he she they him her them du dich dir ihr euch sie tu toi vous il elle ils tú usted ustedes él ella".split())
+TARGETS = set("you your yours u he she they him her them du dich dir ihr euch sie tu te toi vous il elle ils tú usted ustedes él ella".split())
 NEGATIONS = set("not never no isn aren wasn nicht kein keine keinen nie pas jamais ni nunca tampoco".split())
 REPORTS = set("said says say called calls wrote writes quoted sagte sagt nannte schrieb dit disait écrit dijo dice llamó escribió".split()) | set("\"“”«»")
-THREATS = set("kill hurt destroy strangle murder töten umbringen verprügeln tuer frapper égorger matar golpear destruir".split())
+#: Words between a negation and the verb or noun that it governs.
+LINKS = set("""a an the to be been being do does did have has had want wants wanted going gonna try trying tried mean meant plan planning
+intend intending ever really such so very will would zu ein eine einen der die das will wollte werde möchte wirklich un une le la les de du
+veux voulais vais vraiment una el los quiero quería voy realmente""".split())
+#: Verbs of violence in the forms that announce it; past forms tell of it.
+THREAT = re.compile(
+    "(?:kill|shoot|hurt|destroy|murder|slaughter|stab)s?|(?:strangle|choke)s?"
+    "|(?:kill|shoot|hurt|destroy|murder|slaughter|stabb|strangl|chok)ing"
+    "|(?:töte|ermorde|erwürge|erschieße|erschlage|zerstöre)(?:n|t|st)?|verprüg(?:le|eln|elt)|erstech(?:e|en)|umbring(?:e|en|t)|umzubringen"
+    "|tue|(?:tu|frapp|égorg|étrangl|poignard)er(?:ai|as|a|ons|ez|ont)?"
+    "|mato|(?:mat|golpe|apuñal|estrangul|degoll)ar(?:é|ás|á|emos|án|te|lo|la|los|las|os)?|destruir(?:é|ás|á|emos|án|te|lo|la|los|las|os)?")
 THREAT_WEIGHT = 2.0
 
 
 class Marker:
     """A transducer that, after a trigger, changes the weight of the next
     symbols: (state, is trigger) -> state; a state above 0 counts the symbols
-    that it still reaches."""
+    that it still reaches, and words in ``links`` leave it as it is."""
 
-    def __init__(self, triggers: set[str], reach: int, factor: float):
-        self.triggers, self.reach, self.factor = triggers, reach, factor
+    def __init__(self, triggers: set[str], reach: int, factor: float, links: set[str] = frozenset()):
+        self.triggers, self.reach, self.factor, self.links = triggers, reach, factor, links
 
     def step(self, state: int, word: str) -> int:
-        return self.reach if word in self.triggers else max(0, state - 1)
+        return self.reach if word in self.triggers else state if word in self.links else max(0, state - 1)
 
     def weight(self, state: int) -> float:
         return self.factor if state else 1.0
@@ -65,10 +74,11 @@ class Marker:
 
 #: How much more an insult or a threat weighs that is aimed at someone.
 AIMED = 1.5
-#: The grammar's transducers: negation holds for two words, a report to about
-#: the end of its clause, and a target for the insults near it.  A threat
-#: counts only with a target, which may stand anywhere in its clause.
-MARKERS = (Marker(NEGATIONS, 3, 0.5), Marker(REPORTS, 12, 0.6), Marker(TARGETS, 6, AIMED))
+#: The grammar's transducers: negation holds for two words besides links, as in
+#: "not going to hurt", a report to about the end of its clause, and a target
+#: for the insults near it.  A threat counts only with a target, which may
+#: stand anywhere in its clause.
+MARKERS = (Marker(NEGATIONS, 3, 0.25, LINKS), Marker(REPORTS, 12, 0.6), Marker(TARGETS, 6, AIMED))
 
 
 class Grammar:
@@ -84,7 +94,7 @@ class Grammar:
             if len(self.known) > MEMORY_WORDS:
                 self.known.clear()
             keys = [word, *(word[:n] + "*" for n in reversed(STEMS) if n < len(word))]
-            weight = self.known[word] = next((self.lexicon[k] for k in keys if k in self.lexicon), THREAT_WEIGHT if word in THREATS else 0.0)
+            weight = self.known[word] = next((self.lexicon[k] for k in keys if k in self.lexicon), THREAT_WEIGHT if THREAT.fullmatch(word) else 0.0)
         return weight
 
     def clauses(self, text: str) -> list[float]:
@@ -104,9 +114,12 @@ class Grammar:
             states = tuple(m.step(s, word) for m, s in zip(MARKERS, states))
             aimed = aimed or word in TARGETS
             weight = self.insult(word)
-            for marker, state in zip(MARKERS[:2] if word in THREATS else MARKERS, states):
+            if not weight:
+                continue
+            threat = THREAT.fullmatch(word)
+            for marker, state in zip(MARKERS[:2] if threat else MARKERS, states):
                 weight *= marker.weight(state)
-            if word in THREATS:
+            if threat:
                 threats += weight  # held, as whom it is aimed at may follow
             else:
                 total += weight
@@ -156,7 +169,7 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
     found["evidence"] = found["toxic"] * np.log(rate / share) + found["clean"] * np.log((1 - rate) / (1 - share))
     found["weight"] = np.log(rate / (1 - rate)) - np.log(share / (1 - share))
     found = found[(found["weight"] >= LEAST_WEIGHT) & (found["evidence"] >= np.log(len(found)) + MARGIN)]
-    return found.sort_values("evidence", ascending=False)["weight"].head(ENTRIES).to_dict()
+    return found.sort_values("evidence", ascending=False)["weight"].to_dict()
 
 
 def learn(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> tuple[Grammar, np.ndarray]:

@@ -45,6 +45,27 @@ def test_threats_count_with_a_target_on_either_side():
     assert weight("i kill time") == weight("I kill time. You wait.") == 0
 
 
+def test_threats_in_other_words_and_negation_up_to_the_verb():
+    # made-up threats
+    weight = lambda text: sum(toxicity.Grammar({}).clauses(text))
+    threats = ["I will shoot you", "I am going to stab you", "killing you tonight", "he kills them", "ich erschieße dich", "je te tuerai", "voy a matarte, tú"]
+    assert {weight(t) for t in threats} == {weight("I will kill you")}
+    for negated in ("I do not want to kill you", "I am not going to stab you", "I would never hurt you"):
+        assert weight(negated) <= weight("I will kill you") / 4
+    assert weight("the police shot him") == weight("a killer film, you know") == 0
+
+
+def test_any_number_of_languages(spark):
+    # each made-up language has letters of its own
+    words = {f"l{n:02}": "".join(chr(0x4E00 + 40 * n + i) for i in range(30)) for n in range(70)}
+    docs = spark.createDataFrame([(100 * n + i, text[i:] + text[:i], lang) for n, (lang, text) in enumerate(words.items()) for i in range(8)],
+                                 "doc_id long, text string, lang string")
+    filters = language.learn(docs)
+    assert len(filters.languages) == 70
+    found = language.languages(docs, filters).join(docs.select("doc_id", "lang"), "doc_id")
+    assert found.where("lang = lang_pred").count() == docs.count()
+
+
 def test_nearest_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(1500, 24))
