@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from meterline.functions.columns import duration_micros, floor_div, wall_clock
 from meterline.functions.declared_types import DeclaredColumn
+from meterline.operators.asof import last_before
 from meterline.operators.conform import declared_columns, malformed_names
 from meterline.operators.matching import match_one_to_one
-from meterline.plans.feed import FEED_SPEC
+from meterline.plans.feed import FEED_SPEC, MALFORMED_FEED_ROW, UPSERT_TRIP_FEED_SQL
 from meterline.plans.month_table import partner_trips
 from meterline.sources.readers import load
 
@@ -44,6 +45,11 @@ def possible_pairs(trips: DataFrame, partner: DataFrame, apart: dt.timedelta = M
             .select("trip_ref", "partner_fare", "meter", ((early + late) / 1_000_000).alias("gap_seconds")).distinct())
 
 
+def _well_formed(trips: DataFrame, feed: DataFrame, declared: list[DeclaredColumn]) -> DataFrame:
+    well_formed = feed.where(F.size(malformed_names(feed, declared)) == 0)
+    return partner_trips(well_formed, declared, trips.schema, keep=["trip_ref"])
+
+
 def match_partner_trips(trips: DataFrame, feed: DataFrame, declared: list[DeclaredColumn],
                         apart: dt.timedelta = MOST_APART) -> DataFrame:
     """One row per partner trip that a meter also recorded, with the metered
@@ -52,8 +58,7 @@ def match_partner_trips(trips: DataFrame, feed: DataFrame, declared: list[Declar
     Feed rows with malformed cells are left out, and of each reference the
     latest version counts.  Repeated metered records are one trip.
     """
-    well_formed = feed.where(F.size(malformed_names(feed, declared)) == 0)
-    partner = partner_trips(well_formed, declared, trips.schema, keep=["trip_ref"])
+    partner = _well_formed(trips, feed, declared)
     pairs = match_one_to_one(possible_pairs(trips, partner, apart), "trip_ref", "meter", F.struct("gap_seconds", "trip_ref", "meter"))
     return pairs.select("trip_ref", *[F.col(f"meter.{c}").alias(c) for c in (PICKUP, DROPOFF, *SHARED[1:])],
                         F.col("meter.fare_amount").alias("meter_fare"), "partner_fare", "gap_seconds")
@@ -62,3 +67,34 @@ def match_partner_trips(trips: DataFrame, feed: DataFrame, declared: list[Declar
 def match_partner_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, feed, specs = (load(spark, data_dir, t) for t in ("trips", "trip_feed", "column_specs"))
     return match_partner_trips(trips, feed, declared_columns(specs, FEED_SPEC))
+
+
+def previous_partner_pickup(trips: DataFrame, feed: DataFrame, declared: list[DeclaredColumn]) -> DataFrame:
+    """For every metered trip the last partner pickup in its zone before its
+    own, and the seconds between them: how long the zone was left to meters.
+
+    Of partner pickups at the same time the one with the greatest reference is
+    named.  Trips without one before them have nulls.
+    """
+    pickups = _well_formed(trips, feed, declared).select("PULocationID", PICKUP, "trip_ref")
+    found = last_before(trips.select("VendorID", PICKUP, "PULocationID"), pickups, "PULocationID", PICKUP, "partner")
+    return found.select("VendorID", PICKUP, "PULocationID", "partner.trip_ref", F.col(f"partner.{PICKUP}").alias("partner_pickup"),
+                        (duration_micros(f"partner.{PICKUP}", PICKUP) / 1_000_000).alias("gap_seconds"))
+
+
+def previous_partner_pickup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips, feed, specs = (load(spark, data_dir, t) for t in ("trips", "trip_feed", "column_specs"))
+    return previous_partner_pickup(trips, feed, declared_columns(specs, FEED_SPEC))
+
+
+PREVIOUS_PARTNER_PICKUP_SQL = f"""
+WITH well_formed AS (SELECT * FROM trip_feed WHERE NOT ({MALFORMED_FEED_ROW})),
+latest AS ({UPSERT_TRIP_FEED_SQL.replace("FROM trip_feed", "FROM well_formed")}),
+pickups AS (
+  SELECT CAST(pickup_zone AS INTEGER) AS zone, CAST(pickup_time AS TIMESTAMP) AS partner_pickup, max(trip_ref) AS trip_ref
+  FROM latest WHERE pickup_zone IS NOT NULL AND pickup_time IS NOT NULL GROUP BY 1, 2
+)
+SELECT VendorID, tpep_pickup_datetime, PULocationID, trip_ref, partner_pickup,
+       (epoch_us(tpep_pickup_datetime) - epoch_us(partner_pickup)) / 1000000 AS gap_seconds
+FROM trips ASOF LEFT JOIN pickups ON PULocationID = zone AND tpep_pickup_datetime > partner_pickup
+"""
