@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.ranks import ranked
+from meterline.llm.ranks import ranked, slices_for
 from meterline.llm.tables import documents, settled
 
 SHARDS = 40
@@ -112,7 +112,7 @@ def hilbert_shards(docs: DataFrame, columns: list[str], id: str = "doc_id", text
     before = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)  # a row per cell of the grid
     cells = rows.groupBy("cell").agg(F.count("*").alias("n")).select("cell", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     total = rows.count()
-    place = ranked(rows, "cell", "id").join(F.broadcast(cells), "cell").withColumn("place", F.col("start") + F.col("rank"))
+    place = ranked(rows, "cell", "id", slices_for(total)).join(F.broadcast(cells), "cell").withColumn("place", F.col("start") + F.col("rank"))
     placed = place.withColumn("shard", F.expr(f"cast(place * {shards} div {max(total, 1)} as int)"))
     return placed.select(F.col("id").alias(id), "size", "text_crc32", F.lit("rows").alias("law"), "shard",
                          F.expr(f"place - (shard * {total}L + {shards - 1}) div {shards}").alias("slot"),

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from meterline.llm.batches import text_slices
 from meterline.llm.bpe import RARE, byte_alphabet, shared_definition, tokenizer_file
-from meterline.llm.ranks import ranked
+from meterline.llm.ranks import ranked, slices_for
 from meterline.llm.tables import documents
 from meterline.plans.workspace import fresh_path
 
@@ -153,9 +153,14 @@ def plan_bins(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[in
 def pack(pieces: DataFrame, capacity: int = CAPACITY, id: str = "doc_id") -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a ``length``.
 
-    Pieces of a length are numbered, and each number has its place in the
-    plan.  The plan is broadcast; its size is bounded by the capacity.
+    A piece that fills a sequence is one by itself, with a number below 0, and
+    is never shuffled.  The others of a length are numbered, and each number
+    has its place in the plan.  The plan is broadcast; its size is bounded by
+    the capacity.  ``pieces`` is read more than once; pass a stored table.
     """
+    full = pieces.where(F.col("length") == capacity).select(
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    pieces = pieces.where(F.col("length") < capacity)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places, sequence, used = [], 0, dict.fromkeys(counts, 0)
     for times, held in plan_bins(counts, capacity):
@@ -167,13 +172,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, id: str = "doc_id") -> Dat
         sequence += times
     plan = pieces.sparkSession.createDataFrame(
         places, "size long, first long, past long, sequence long, times long, place long")
-    numbered = ranked(pieces.withColumn("__key", F.struct(id, "piece")), "length", "__key")
+    numbered = ranked(pieces.withColumn("__key", F.struct(id, "piece")), "length", "__key", slices_for(max(counts.values(), default=0)))
     copy = F.col("rank") - F.col("first")
-    return (numbered.join(F.broadcast(plan), (F.col("length") == F.col("size")) & (F.col("rank") >= F.col("first"))
+    placed = (numbered.join(F.broadcast(plan), (F.col("length") == F.col("size")) & (F.col("rank") >= F.col("first"))
                           & (F.col("rank") < F.col("past")))
             .withColumn("sequence_id", F.col("sequence") + copy % F.col("times"))
             .withColumn("offset", F.col("place") + F.floor(copy / F.col("times")) * F.col("length"))
             .select(*pieces.columns, "sequence_id", "offset"))
+    return full.unionByName(placed)
 
 
 def pack_documents(docs: DataFrame, path: str) -> DataFrame:

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from meterline.llm.tables import settled
 
 SLICES = 256
+#: Rows of a slice, on average, where a group is too large for so few slices.
+SLICE_ROWS = 100_000
+
+
+def slices_for(rows: int) -> int:
+    """Slices for groups of at most ``rows`` rows."""
+    return max(SLICES, -(-rows // SLICE_ROWS))
 
 
 def ranked(df: DataFrame, group: str, key: str, slices: int = SLICES) -> DataFrame:

@@ -68,6 +68,10 @@ def test_packed_documents_are_gapless_and_whole(spark):
         assert r.offset == ends.get(r.sequence_id, 0)
         ends[r.sequence_id] = r.offset + r.length
     assert max(ends.values()) <= 64
+    lengths = {}
+    for r in rows:
+        lengths[r.length] = lengths.get(r.length, 0) + 1
+    assert len(ends) == sum(times for times, _ in packing.plan_bins(lengths, 64))
 
 
 def test_packed_documents_hold_their_ids(spark):
