@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -40,7 +41,9 @@ SKIP_WEIGHT = ALIKE_DIGITS * float(np.log(10))
 CHAIN_WEIGHT = 0.1
 #: Pseudo-count, beside that of every label, of a mention as no personal data.
 OUTSIDE_WEIGHT = 1.0
-MAX_PASSES = 50
+#: Passes after which messages are damped twice as much, until they settle.
+DAMPED_AFTER = 50
+SETTLED = 5e-5
 #: The most digits of a telephone number.
 PHONE_DIGITS = 15
 
@@ -151,15 +154,17 @@ def label_mentions(text: str, base: list[Span], forms: dict[str, np.ndarray]) ->
         return []
     nodes = sorted([(s.start, s.end, s.kind) for s in base] + [(a, b, -1) for a, b in opened])
     unary = np.zeros((len(nodes), OUTSIDE + 1))
-    edges, last = [], {}
+    keys, edges, centre = [key(text[a:b]) for a, b, _ in nodes], [], {}
+    for i in sorted(range(len(nodes)), key=lambda i: nodes[i][2] < 0):
+        centre.setdefault(keys[i], i)  # a pattern's find, if there is one, or the first mention
     for i, (start, end, kind) in enumerate(nodes):
         mention = text[start:end]
         unary[i] = np.where(np.arange(OUTSIDE + 1) == kind, 0, -50) if kind >= 0 else forms.get(form(mention), forms[""])
         if i:
             edges.append((i - 1, i, CHAIN_WEIGHT))
-        if key(mention) in last:
-            edges.append((last[key(mention)], i, SKIP_WEIGHT))
-        last[key(mention)] = i
+        # all that are alike join one of them, so that no label has far to go
+        if centre[keys[i]] != i:
+            edges.append((centre[keys[i]], i, SKIP_WEIGHT))
     best = propagate(unary, edges).argmax(axis=1)
     return [Span(int(label), start, end) for label, (start, end, kind) in zip(best, nodes) if kind < 0 and label < OUTSIDE]
 
@@ -174,16 +179,17 @@ def propagate(unary: np.ndarray, edges: list[tuple[int, int, float]]) -> np.ndar
     gain = np.expm1(np.array([e[2] for e in edges] * 2))[:, None]
     back = np.roll(np.arange(len(source)), len(edges))
     messages = np.zeros((len(source), unary.shape[1]))
-    for _ in range(MAX_PASSES):
+    for passes in count():
+        step = 0.5 ** (1 + passes // DAMPED_AFTER)
         belief = unary.copy()
         np.add.at(belief, target, messages)
         told = belief[source] - messages[back]
         told = np.exp(told - told.max(axis=1, keepdims=True))
         new = np.log(told.sum(axis=1, keepdims=True) + gain * told)
         new -= new.max(axis=1, keepdims=True)
-        moved = np.abs(new - messages).max()
-        messages = 0.5 * (messages + new)
-        if moved < 1e-4:
+        change = step * (new - messages)
+        messages += change
+        if np.abs(change).max() < SETTLED:
             break
     belief = unary.copy()
     np.add.at(belief, target, messages)
