@@ -125,6 +125,20 @@ def test_redaction_keeps_columns_and_nulls(spark):
     assert sorted((r.doc_id, r.text is None) for r in out.collect()) == [(1, False), (2, False), (2, True)]
 
 
+def test_vectors_of_each_length_are_searched_among_their_like(spark):
+    rows = [(i, [float(i), 1.0, 2.0][:2 + i % 2]) for i in range(40)]
+    vectors = neighbours.valid_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in neighbours.nearest_neighbours(vectors, vectors.where("vec_id in (10, 11)"), 2).collect()}
+    assert found == {(10, 1): (8, 2.0), (10, 2): (12, 2.0), (11, 1): (9, 2.0), (11, 2): (13, 2.0)}
+
+
+def test_a_label_reaches_every_repetition():
+    # made-up numbers, one of them written so that a pattern finds it
+    text = "(319) 555-5132, " * 300 + "+1 (319) 555-5132"
+    added = personal_data.label_mentions(text, personal_data.base_spans(text), {"": np.log([1, 1, 1, 1, 2])})
+    assert len(added) == 300 and {personal_data.KINDS[s.kind] for s in added} == {"phone"}
+
+
 def test_repeated_vectors_are_found_once(spark):
     rows = [(i, [float(i % 7), float(i), 1.0]) for i in range(40)]
     once, thrice = (neighbours.valid_vectors(spark.createDataFrame(made, "vec_id long, embedding array<double>").repartition(3))
