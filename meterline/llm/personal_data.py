@@ -44,6 +44,8 @@ OUTSIDE_WEIGHT = 1.0
 #: Passes after which messages are damped twice as much, until they settle.
 DAMPED_AFTER = 50
 SETTLED = 5e-5
+#: Potential of every other label of a find, which no number of mentions outweighs.
+CERTAIN = -1e9
 #: The most digits of a telephone number.
 PHONE_DIGITS = 15
 
@@ -159,7 +161,7 @@ def label_mentions(text: str, base: list[Span], forms: dict[str, np.ndarray]) ->
         centre.setdefault(keys[i], i)  # a pattern's find, if there is one, or the first mention
     for i, (start, end, kind) in enumerate(nodes):
         mention = text[start:end]
-        unary[i] = np.where(np.arange(OUTSIDE + 1) == kind, 0, -50) if kind >= 0 else forms.get(form(mention), forms[""])
+        unary[i] = np.where(np.arange(OUTSIDE + 1) == kind, 0, CERTAIN) if kind >= 0 else forms.get(form(mention), forms[""])
         if i:
             edges.append((i - 1, i, CHAIN_WEIGHT))
         # all that are alike join one of them, so that no label has far to go
