@@ -88,6 +88,28 @@ def test_nearest_neighbours_recall_and_ties(spark):
     assert neighbours.nearest_neighbours(few.where("false"), few).count() == 0
 
 
+def test_byte_indexes_find_every_code_in_the_radius():
+    rng = np.random.default_rng(5)
+    codes = rng.integers(0, 256, (3000, 4), dtype=np.uint8)
+    codes[::2] = codes[0] ^ np.packbits(rng.random((1500, 32)) < 0.2, axis=1)
+    index = neighbours.Index(np.arange(3000), np.zeros((3000, 1)), codes)
+    for radius in (0, 1, 2, 3, 7, 10, 13, 31, 32):
+        near = [i for i, code in enumerate(codes) if sum(int(x).bit_count() for x in code ^ codes[0]) <= radius]
+        assert index.within(codes[0], radius).tolist() == near
+
+
+def test_tiles_do_not_change_the_neighbours(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(i, p.tolist()) for i, p in enumerate(rng.normal(size=(400, 8)))]
+    vectors = neighbours.valid_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).cache()
+    monkeypatch.setattr(neighbours, "learn", lambda sample, k: (neighbours.Codes(sample), 8))  # all codes are in reach
+    whole = sorted(map(tuple, neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 4 = 0")).collect()))
+    monkeypatch.setattr(neighbours, "TILE_BYTES", 8 * 8 * 30)
+    monkeypatch.setattr(neighbours, "LEAST_TILES", 1)
+    assert sorted(map(tuple, neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 4 = 0")).collect())) == whole
+    assert len(whole) == 1000
+
+
 #: Made up for the test, like every address and number here.
 LETTER = "Call +1 (319) 555-5132, later (319) 555-5132. Write a.b@mail.example.com or a.b (at) mail.example.com. 10.1.2.3 999.1.1.1; 4111 1111 1111 1111"
 
