@@ -20,14 +20,20 @@ TIMES = {"tpep_pickup_datetime": "pickup_time", "tpep_dropoff_datetime": "dropof
 
 def partner_trips(valid: DataFrame, declared: list[DeclaredColumn], trips: T.StructType,
                   keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Well-formed feed rows, one per ``trip_ref``, on the trip columns, after
-    the feed's own columns in ``keep``.
+    """Well-formed feed rows, the latest per ``trip_ref``, as
+    :func:`on_trip_columns` gives them."""
+    return on_trip_columns(upsert_trip_feed(valid), declared, trips, keep)
+
+
+def on_trip_columns(valid: DataFrame, declared: list[DeclaredColumn], trips: T.StructType,
+                    keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Well-formed feed rows on the trip columns, after the feed's own columns
+    in ``keep``.
 
     Times keep their clock time.  Columns that the feed lacks are null.
     """
-    latest = upsert_trip_feed(valid)
     clocks = {name: parse_text(F.col(text), T.TimestampNTZType()) for name, text in TIMES.items()}
-    typed = parse_typed_columns(latest.withColumns(clocks), declared)
+    typed = parse_typed_columns(valid.withColumns(clocks), declared)
     flag = F.when(F.col("store_and_fwd"), "Y").when(~F.col("store_and_fwd"), "N")
 
     def value(name: str):

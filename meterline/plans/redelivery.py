@@ -13,9 +13,10 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import wall_clock
+from meterline.functions.columns import duration_micros, floor_div, wall_clock
 from meterline.operators.compare import except_distinct, side_presence, symmetric_difference, table_diff
 from meterline.operators.dedupe import dedupe
+from meterline.operators.digests import table_diff_by_digest
 from meterline.operators.lookup import keyed_lookup
 from meterline.plans import workspace
 from meterline.plans.reports import zone_popularity
@@ -71,6 +72,14 @@ def table_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_diff(window_slice(trips), redelivery)
 
 
+def redelivery_diff_by_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The differing records as ``table_diff_job`` labels them, comparing rows
+    only for pickup hours whose digests differ."""
+    trips, redelivery = _inputs(spark, data_dir)
+    hour = floor_div(duration_micros(wall_clock(WINDOW_START), PICKUP), 3_600_000_000)
+    return table_diff_by_digest(window_slice(trips), redelivery, hour)
+
+
 _TRIP_COLUMNS = ("VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, RatecodeID, "
                  "store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount, "
                  "tolls_amount, improvement_surcharge, total_amount, congestion_surcharge")
@@ -83,6 +92,7 @@ EXCEPT_DISTINCT_SQL = f"{_WINDOW_SQL}\nEXCEPT\n{_REDELIVERY_SQL}"
 SYMMETRIC_DIFFERENCE_SQL = f"({_WINDOW_SQL} EXCEPT {_REDELIVERY_SQL})\nUNION ALL\n({_REDELIVERY_SQL} EXCEPT {_WINDOW_SQL})"
 TABLE_DIFF_SQL = (f"SELECT 'missing' AS side, * FROM ({_WINDOW_SQL} EXCEPT {_REDELIVERY_SQL})\nUNION ALL\n"
                   f"SELECT 'extra' AS side, * FROM ({_REDELIVERY_SQL} EXCEPT {_WINDOW_SQL})")
+REDELIVERY_DIFF_BY_DIGEST_SQL = TABLE_DIFF_SQL
 
 
 def reconcile(old: DataFrame, new: DataFrame, identity: list[str] | None = None) -> DataFrame:

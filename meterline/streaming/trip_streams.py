@@ -13,7 +13,8 @@ them repeatedly, or setting :attr:`StreamRun.every`, keeps results current.
 * Deduplication keeps the seen records in state and appends first copies to
   a Parquet table through the file sink, whose commit log makes each batch
   visible completely or not at all.
-* Ingest copies records to a Parquet table through the same file sink.
+* Ingest copies records to a Parquet table through the same file sink, and so
+  do the pairs of metered and partner trips that may be the same one.
 * The watch on quiet zones keeps each zone's first and last pickup per slot of
   time and writes all spells anew after every batch.
 * The feed upsert merges each batch into a stored table keyed by
@@ -30,7 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.functions.columns import duration_micros, floor_div, hour_of_day, wall_clock
+from meterline.functions.declared_types import DeclaredColumn
+from meterline.operators.conform import malformed_names
 from meterline.plans.feed import merge_into_stored
+from meterline.plans.month_table import on_trip_columns
+from meterline.plans.partner_matches import DROPOFF, MOST_APART, SHARED
 from meterline.plans.reports import attach_zones, render_hourly
 from meterline.sources.stored import read_stored, replace_stored
 
@@ -244,6 +249,45 @@ def stream_ingest(trips: DataFrame, run: StreamRun) -> None:
          .option("checkpointLocation", run.checkpoint).option("path", run.output), run, trips.sparkSession)
 
 
+def stream_trip_matches(trips: DataFrame, feed: DataFrame, declared: list[DeclaredColumn], run: StreamRun,
+                        apart: dt.timedelta = MOST_APART, lateness: str | None = None) -> None:
+    """Pairs partner trips with metered ones as both arrive, whichever comes
+    first, and appends each pair to a Parquet table once.
+
+    Two records are a pair if vendor and zones agree and both ends lie within
+    ``apart``.  Every well-formed version of a partner trip is paired, and
+    repeated records give a pair each.  Without ``lateness`` all records wait
+    for partners in the state, and how they are split into batches changes
+    nothing.  With it (for example ``'2 hours'``) those further behind the
+    newest pickups leave the state, and later arrivals are dropped.
+    """
+    width = apart // dt.timedelta(microseconds=1)
+    well_formed = feed.where(F.size(malformed_names(feed, declared)) == 0)
+    partner = on_trip_columns(well_formed, declared, trips.schema, keep=["trip_ref", "sent_at"])
+
+    def side(records: DataFrame, name: str, slots: Column, *own: Column) -> DataFrame:
+        timed = with_event_time(records.where(F.col(PICKUP).isNotNull()))
+        if lateness:
+            timed = timed.withWatermark(EVENT_TIME, lateness)
+        # slots as wide as the allowed difference spread a busy pair of zones over many keys
+        return timed.select(*[F.col(c).alias(f"{name}_{c}") for c in (*SHARED, EVENT_TIME, PICKUP, DROPOFF, "fare_amount")],
+                            slots.alias(f"{name}_slot"), *own)
+
+    slot = floor_div(duration_micros(wall_clock(EPOCH), PICKUP), width)
+    meters = side(trips, "meter", slot)
+    partners = side(partner, "partner", F.explode(F.sequence(slot - 1, slot + 1)), F.col("trip_ref"), F.col("sent_at"))
+    early, late = (F.abs(duration_micros(f"meter_{end}", f"partner_{end}")) for end in (PICKUP, DROPOFF))
+    reach = F.expr(f"INTERVAL '{apart.total_seconds():.6f}' SECOND")
+    same = [F.col(f"meter_{c}") == F.col(f"partner_{c}") for c in (*SHARED, "slot")]
+    meter_time, partner_time = F.col(f"meter_{EVENT_TIME}"), F.col(f"partner_{EVENT_TIME}")
+    pairs = meters.join(partners, [*same, meter_time >= partner_time - reach, meter_time <= partner_time + reach]).where(late <= width)
+    found = pairs.select("trip_ref", "sent_at", *[F.col(f"meter_{c}").alias(c) for c in (PICKUP, DROPOFF, *SHARED)],
+                         F.col("meter_fare_amount").alias("meter_fare"), F.col("partner_fare_amount").alias("partner_fare"),
+                         ((early + late) / 1_000_000).alias("gap_seconds"))
+    _run(found.writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", run.checkpoint).option("path", run.output), run, trips.sparkSession)
+
+
 def stream_feed_upsert(feed: DataFrame, run: StreamRun) -> None:
     """Merges each batch of feed rows into a stored table keeping the latest
     row per ``trip_ref`` (see :func:`meterline.plans.feed.merge_into_stored`).

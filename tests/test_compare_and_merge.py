@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators import compare, dedupe
+from meterline.operators.digests import differing_branches, table_diff_by_digest
 from meterline.plans import feed, redelivery
 from meterline.plans.workspace import fresh_table
 from meterline.sources import stored
@@ -159,3 +160,13 @@ def test_many_copies_of_one_record_are_written_by_several_tasks(spark, small_dir
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(found) > 2
     assert (sum(r.n for r in found), sum(r.repeats for r in found)) == (95_000, 94_999)
+
+
+def test_only_branches_that_differ_are_compared(spark):
+    left = [(1, 5, None), (1, None, 5), (2, 1, 1), (2, 1, 1), (3, 7, 7), (4, 0, 0), (None, 1, 2), (6, 1, None)]
+    right = [(2, 1, 1), (2, 1, 1), (1, None, 5), (1, 5, None), (3, 7, 8), (4, 0, 0), (4, 0, 0), (None, 2, 1), (6, None, 1)]
+    a, b = (spark.createDataFrame(rows, "k int, x int, y int") for rows in (left, right))
+    b = b.select("y", "x", "k", F.lit("more").alias("extra"))
+    assert {r.branch for r in differing_branches(a, b, F.col("k")).collect()} == {3, 4, None, 6}
+    assert sorted(map(str, table_diff_by_digest(a, b, F.col("k")).collect())) == sorted(map(str, compare.table_diff(a, b).collect()))
+    assert differing_branches(a, a, F.col("k")).isEmpty() and table_diff_by_digest(a.limit(0), a, F.col("k")).count() == 7

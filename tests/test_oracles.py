@@ -28,7 +28,7 @@ CASES += [(operator_jobs, name[: -len("_SQL")].lower())
           for name in sorted(dir(operator_jobs)) if name.endswith("_SQL") and not name.startswith("_")]
 
 UNORDERED_NAMES = {"count_by_key", "project_rename", "sum_by_key", "stats_by_key", "format_statistics",
-                   "lookup_left_join", "sink_parquet", "repartition_by_rows", "conform_trip_feed", "trip_feed_quarantine", "dedupe_trips", "except_distinct", "reconcile_redelivery", "symmetric_difference", "table_diff",
+                   "lookup_left_join", "sink_parquet", "repartition_by_rows", "conform_trip_feed", "trip_feed_quarantine", "dedupe_trips", "except_distinct", "reconcile_redelivery", "symmetric_difference", "table_diff", "redelivery_diff_by_digest",
                    "upsert_trip_feed", "validate_trips", "amount_consistency_check"}
 
 

@@ -9,8 +9,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from meterline.operators.conform import declared_columns, malformed_names
 from meterline.operators.dedupe import dedupe
 from meterline.plans import feed, reports
+from meterline.plans.month_table import on_trip_columns
 from meterline.plans.workspace import fresh_table
 from meterline.streaming import trip_streams as ts
 
@@ -151,3 +153,56 @@ def test_a_lost_table_of_earlier_windows_stops_the_stream(spark, trips, scratch)
     _land(trips, f"{scratch}/landing", [0], 3)
     with pytest.raises(Exception, match="is gone"):
         ts.stream_late_trip_drop(ts.file_stream(spark, f"{scratch}/landing", trips.schema), run)
+
+
+def _feed_rows(spark, small_dir):
+    """A few hundred trips and partner records of some of them, made up for
+    the test: minutes off, sent in two versions, some malformed."""
+    trips = spark.read.parquet(f"{small_dir}/trips.parquet").where("PULocationID is not null").orderBy(ts.PICKUP, ts.DROPOFF, "total_amount").limit(300)
+    stored = spark.read.parquet(f"{small_dir}/trip_feed.parquet")
+    minutes = lambda column, add: F.date_format(F.col(column) + F.make_interval(mins=add), "yyyy-MM-dd HH:mm:ss")
+    number = F.pmod(F.xxhash64(*trips.columns), F.lit(9))
+    made = {"trip_ref": F.concat(F.lit("T"), F.xxhash64(*trips.columns)), "vendor_code": F.col("VendorID"),
+            "pickup_zone": F.col("PULocationID"), "dropoff_zone": F.col("DOLocationID"),
+            "pickup_time": minutes(ts.PICKUP, number.cast("int")), "dropoff_time": minutes(ts.DROPOFF, F.lit(-2)),
+            "fare_amount": F.when(number == 4, "much").otherwise("9.5"), "sent_at": minutes(ts.DROPOFF, F.lit(1))}
+    feed_rows = trips.select(*[made.get(c, F.lit(None)).cast("string").alias(c) for c in stored.columns])
+    return trips, feed_rows.unionByName(feed_rows.where(number == 1))
+
+
+def test_stream_trip_matches_whatever_arrives_first(spark, small_dir, scratch):
+    trips, feed_rows = _feed_rows(spark, small_dir)
+    trips.write.parquet(f"{scratch}/trips")
+    feed_rows.write.parquet(f"{scratch}/feed")
+    trips, feed_rows = spark.read.parquet(f"{scratch}/trips"), spark.read.parquet(f"{scratch}/feed")
+    declared = declared_columns(spark.read.parquet(f"{small_dir}/column_specs.parquet"), feed.FEED_SPEC)
+    partner = on_trip_columns(feed_rows.where(F.size(malformed_names(feed_rows, declared)) == 0), declared, trips.schema, ["trip_ref"]).collect()
+    near = lambda a, b: abs((a - b).total_seconds()) <= 300
+    expected = sorted((p.trip_ref, t[ts.PICKUP]) for p in partner for t in trips.collect()
+                      if all(p[c] == t[c] for c in ts.SHARED) and near(p[ts.PICKUP], t[ts.PICKUP]) and near(p[ts.DROPOFF], t[ts.DROPOFF]))
+    assert len(expected) > 100
+    orders = {"feed_first": [("feed", 0), ("feed", 1), ("trips", 0), ("trips", 1)], "mixed": [("trips", 1), ("feed", 0), ("trips", 0), ("feed", 1)]}
+    for name, arrivals in orders.items():
+        run = ts.StreamRun(f"{scratch}/{name}-state", f"{scratch}/{name}", 4)
+        for table in ("trips", "feed"):
+            os.makedirs(f"{scratch}/{name}-{table}")
+        for table, part in arrivals:
+            rows = trips if table == "trips" else feed_rows
+            rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == part).write.mode("append").parquet(f"{scratch}/{name}-{table}")
+            ts.stream_trip_matches(*(ts.file_stream(spark, f"{scratch}/{name}-{t}", df.schema, None) for t, df in (("trips", trips), ("feed", feed_rows))),
+                                   declared, run)
+        assert sorted((r.trip_ref, r[ts.PICKUP]) for r in spark.read.parquet(run.output).collect()) == expected
+
+
+def test_stream_trip_matches_forgets_late_records(spark, small_dir, scratch):
+    trips, feed_rows = _feed_rows(spark, small_dir)
+    declared = declared_columns(spark.read.parquet(f"{small_dir}/column_specs.parquet"), feed.FEED_SPEC)
+    newest = trips.limit(1).withColumn(ts.PICKUP, F.lit("2031-01-01").cast("timestamp_ntz"))
+    last = feed_rows.limit(1).withColumn("pickup_time", F.lit("2031-01-01 00:00:00")).withColumn("fare_amount", F.lit("1"))
+    run = ts.StreamRun(f"{scratch}/state", f"{scratch}/out", 4)
+    for trip_rows, sent in ((newest, last), (newest, last), (trips, feed_rows)):
+        trip_rows.write.mode("append").parquet(f"{scratch}/trips")
+        sent.write.mode("append").parquet(f"{scratch}/feed")
+        ts.stream_trip_matches(ts.file_stream(spark, f"{scratch}/trips", trips.schema, None),
+                               ts.file_stream(spark, f"{scratch}/feed", feed_rows.schema, None), declared, run, lateness="2 hours")
+    assert spark.read.parquet(run.output).where(F.year(ts.PICKUP) < 2031).isEmpty()
