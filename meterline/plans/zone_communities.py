@@ -11,25 +11,40 @@ from meterline.sources.readers import load
 FROM, TO = "PULocationID", "DOLocationID"
 
 
-def _merges(links: DataFrame, sizes: DataFrame, ends: int) -> DataFrame:
-    """Pairs of groups (``keep``, ``gone``) that are each other's closest.
+def _merges(links: DataFrame, ends: int) -> DataFrame:
+    """The groups that are joined now (``old``), with the group they become
+    part of (``new``) and its ``ends``.
 
-    Closeness is the number of trips between two groups over the number that
-    chance would give them.  Only above 1 does joining them raise modularity.
+    Two groups are joined if each is the other's closest.  Closeness is the
+    number of trips between them over the number that chance would give them;
+    only above 1 does joining them raise modularity.
     """
-    first, second = (sizes.select(F.col("group").alias(n), F.col("ends").alias(f"{n}_ends")) for n in ("a", "b"))
-    close = (links.where("a < b").join(first, "a").join(second, "b")
-             .withColumn("times", F.col("trips").cast("double") * ends / F.col("a_ends") / F.col("b_ends")).where("times > 1")
-             .select("a", "b", F.struct("times", (-F.col("a")).alias("a"), (-F.col("b")).alias("b")).alias("rank")))
-    best = (close.select(F.explode(F.array("a", "b")).alias("group"), "rank").groupBy("group").agg(F.max("rank").alias("rank")))
+    times = F.col("trips").cast("double") * ends / F.col("a_ends") / F.col("b_ends")
+    close = (links.where("a < b").withColumn("times", times).where("times > 1")
+             .select("a", "b", F.struct("times", (-F.col("a")).alias("a"), (-F.col("b")).alias("b"),
+                                        (F.col("a_ends") + F.col("b_ends")).alias("ends")).alias("rank")))
+    best = close.select(F.explode(F.array("a", "b")).alias("group"), "rank").groupBy("group").agg(F.max("rank").alias("rank"))
     return (best.groupBy("rank").count().where("count = 2")
-            .select((-F.col("rank.a")).alias("keep"), (-F.col("rank.b")).alias("gone")))
+            .select(F.explode(F.array(-F.col("rank.a"), -F.col("rank.b"))).alias("old"), (-F.col("rank.a")).alias("new"), "rank.ends"))
+
+
+def _joined(links: DataFrame, merges: DataFrame) -> DataFrame:
+    """The links after the merges, of which there are fewer than zones."""
+    for side in ("a", "b"):
+        change = F.broadcast(merges.toDF("old", "new", "new_ends"))
+        links = links.join(change, F.col(side) == F.col("old"), "left").withColumns({
+            side: F.coalesce("new", side), f"{side}_ends": F.coalesce("new_ends", f"{side}_ends")}).drop("old", "new", "new_ends")
+    return (links.select("*", F.struct(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).alias("pair"))
+            .groupBy("pair").agg(F.sum("trips").alias("trips"), F.flatten(F.collect_list("members")).alias("members"),
+                                 F.max(F.when(F.col("a") == F.col("pair.a"), F.col("a_ends")).otherwise(F.col("b_ends"))).alias("a_ends"),
+                                 F.max(F.when(F.col("b") == F.col("pair.b"), F.col("b_ends")).otherwise(F.col("a_ends"))).alias("b_ends"))
+            .select("pair.*", "trips", "members", "a_ends", "b_ends"))
 
 
 def zone_communities(trips: DataFrame) -> DataFrame:
     """Puts every zone into a community: ``zone_id``, ``community`` (its
-    smallest zone id), the zone's ``trip_ends`` and the share of them that
-    belong to trips within the community.
+    smallest zone id) and ``share_within``, the share of the community's pickups
+    and dropoffs that belong to trips within it.
 
     Zones start alone.  In each pass all pairs of groups that are each other's
     closest are joined, as long as that raises modularity.  Trips are read
@@ -40,32 +55,20 @@ def zone_communities(trips: DataFrame) -> DataFrame:
     pairs = (trips.where(F.col(FROM).isNotNull() & F.col(TO).isNotNull())
              .groupBy(F.least(FROM, TO).alias("a"), F.greatest(FROM, TO).alias("b")).agg(F.count(F.lit(1)).alias("trips")).checkpoint())
     # a trip has two ends, both in one zone if it stays there
-    zones = (pairs.select(F.explode(F.array("a", "b")).alias("zone_id"), "trips").groupBy("zone_id")
-             .agg(F.sum("trips").alias("ends")).withColumn("group", F.col("zone_id")).checkpoint())
-    ends = zones.agg(F.sum("ends")).first()[0]
-    links = pairs
+    sizes = pairs.select(F.explode(F.array("a", "b")).alias("zone"), "trips").groupBy("zone").agg(F.sum("trips").alias("ends")).checkpoint()
+    ends = sizes.agg(F.sum("ends")).first()[0]
+    alone = sizes.select(F.col("zone").alias("a"), F.col("zone").alias("b"), F.lit(0).alias("trips"), F.array("zone").alias("members"))
+    links = pairs.withColumn("members", F.lit(None).cast("array<int>")).unionByName(alone)
+    for side in ("a", "b"):
+        links = links.join(sizes.toDF(f"{side}_zone", f"{side}_ends"), F.col(side) == F.col(f"{side}_zone")).drop(f"{side}_zone")
+    links = links.checkpoint()
     while True:
-        merges = _merges(links, zones.groupBy("group").agg(F.sum("ends").alias("ends")), ends).checkpoint()
+        merges = _merges(links, ends).checkpoint()
         if merges.isEmpty():
             break
-        zones = zones.join(merges, F.col("group") == F.col("gone"), "left").select(
-            "zone_id", "ends", F.coalesce("keep", "group").alias("group")).checkpoint()
-        links = _grouped(pairs, zones).checkpoint()
-    inside = (_between(pairs, zones).where("group_a = group_b").select(F.explode(F.array("a", "b")).alias("zone"), "trips")
-              .groupBy("zone").agg(F.sum("trips").alias("inside")))
-    return (zones.join(inside, F.col("zone_id") == F.col("zone"), "left")
-            .select("zone_id", F.col("group").alias("community"), F.col("ends").alias("trip_ends"),
-                    (F.coalesce("inside", F.lit(0)) / F.col("ends")).alias("share_within")))
-
-
-def _between(pairs: DataFrame, zones: DataFrame) -> DataFrame:
-    first, second = (zones.select(F.col("zone_id").alias(n), F.col("group").alias(f"group_{n}")) for n in ("a", "b"))
-    return pairs.join(first, "a").join(second, "b")
-
-
-def _grouped(pairs: DataFrame, zones: DataFrame) -> DataFrame:
-    return (_between(pairs, zones).groupBy(F.least("group_a", "group_b").alias("a"), F.greatest("group_a", "group_b").alias("b"))
-            .agg(F.sum("trips").alias("trips")))
+        links = _joined(links, merges).checkpoint()
+    return (links.where("a = b").groupBy("a", "a_ends").agg(F.sum("trips").alias("trips"), F.flatten(F.collect_list("members")).alias("members"))
+            .select(F.explode("members").alias("zone_id"), F.col("a").alias("community"), (2 * F.col("trips") / F.col("a_ends")).alias("share_within")))
 
 
 def zone_communities_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,34 +14,33 @@ def fastest_routes(legs: DataFrame) -> DataFrame:
     """The least seconds from every node to each that it reaches, given
     ``start``, ``end`` and ``seconds`` (whole and above 0) of single legs.
 
-    Returns ``start``, ``end``, ``seconds``, the number of ``legs`` and ``via``,
-    the first stop on the way (the end itself for one leg).  Of routes that
-    take equally long the one with fewer legs is named, then the one with the
-    smaller first stop.  Each pass joins routes end to end, which doubles the
-    legs they may have, until no route gets shorter.
+    Returns ``start``, ``end``, ``seconds`` and ``via``, the first stop on the
+    way: the end itself if no detour is faster, else the smallest of equally
+    good ones.  Each pass joins routes end to end, which doubles the legs they
+    may have, until no route gets shorter.
     """
     shared_root(legs.sparkSession)
-    value = F.struct("seconds", "legs", "via")
-    best = (legs.where("start != end").select("start", "end", F.col("seconds").cast("long"), F.lit(1).alias("legs"), F.col("end").alias("via"))
-            .groupBy("start", "end").agg(F.min(value).alias("best")).checkpoint())
-    seen = None
-    while True:
-        state = best.agg(F.count("*"), F.sum("best.seconds"), F.sum("best.legs"), F.sum("best.via")).first()
-        if state == seen:
-            return best.select("start", "end", "best.*")
+    legs = (legs.where("start != end").groupBy("start", "end").agg(F.min("seconds").cast("long").alias("seconds"))).checkpoint()
+    best, seen = legs, None
+    while (state := best.agg(F.count("*"), F.sum("seconds")).first()) != seen:
         seen = state
-        onward = best.select(F.col("start").alias("stop"), F.col("end").alias("last"), F.col("best").alias("rest"))
-        longer = (best.join(onward, F.col("end") == F.col("stop")).where("start != last")
-                  .select("start", F.col("last").alias("end"), F.struct(
-                      (F.col("best.seconds") + F.col("rest.seconds")).alias("seconds"),
-                      (F.col("best.legs") + F.col("rest.legs")).alias("legs"), F.col("best.via").alias("via")).alias("best")))
-        best = best.unionByName(longer).groupBy("start", "end").agg(F.min("best").alias("best")).checkpoint()
+        best = best.unionByName(_end_to_end(best, best).drop("via")).groupBy("start", "end").agg(F.min("seconds").alias("seconds")).checkpoint()
+    ways = legs.withColumn("via", F.col("end")).unionByName(_end_to_end(legs, best))
+    first = (ways.join(best, ["start", "end", "seconds"], "left_semi").groupBy("start", "end", "seconds")
+             .agg(F.min(F.when(F.col("via") == F.col("end"), F.col("via"))).alias("direct"), F.min("via").alias("via")))
+    return first.select("start", "end", "seconds", F.coalesce("direct", "via").alias("via"))
+
+
+def _end_to_end(first: DataFrame, rest: DataFrame) -> DataFrame:
+    onward = rest.select(F.col("start").alias("via"), F.col("end").alias("last"), F.col("seconds").alias("more"))
+    return (first.join(onward, F.col("end") == F.col("via")).where("start != last")
+            .select("start", F.col("last").alias("end"), (F.col("seconds") + F.col("more")).alias("seconds"), "via"))
 
 
 def fastest_zone_routes(trips: DataFrame, least_trips: int = 3) -> DataFrame:
     """For every two zones joined by trips, directly or through others, the
-    ``seconds`` of the fastest way, its number of ``legs``, the first stop
-    ``via`` and the ``direct_seconds`` (null without enough trips).
+    ``seconds`` of the fastest way, its first stop ``via`` and the
+    ``direct_seconds`` (null without enough trips).
 
     A leg takes the typical time of its trips, if there are ``least_trips``.
     Where a way through other zones is faster, the direct one is slow for its
@@ -53,7 +52,7 @@ def fastest_zone_routes(trips: DataFrame, least_trips: int = 3) -> DataFrame:
                     F.greatest(F.round(F.exp("time") * 60), F.lit(1)).cast("long").alias("seconds")).checkpoint())
     direct = legs.withColumnRenamed("seconds", "direct_seconds")
     return (fastest_routes(legs).join(direct, ["start", "end"], "left")
-            .select(F.col("start").alias(FROM), F.col("end").alias(TO), "seconds", "legs", "via", "direct_seconds"))
+            .select(F.col("start").alias(FROM), F.col("end").alias(TO), "seconds", "via", "direct_seconds"))
 
 
 def fastest_zone_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:

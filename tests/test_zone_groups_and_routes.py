@@ -31,8 +31,8 @@ def test_planted_communities_are_found(spark):
     rows = trips + [(None, 3), (4, None), (99, 99)]
     found = {r.zone_id: r for r in zone_communities(spark.createDataFrame(rows, PAIRS)).collect()}
     assert {z: r.community for z, r in found.items()} == {z: p or 5 for z, p in planted.items()} | {99: 99}
-    inside = sum((planted[a] == planted[b]) * ((a == 7) + (b == 7)) for a, b in trips)
-    assert found[7].trip_ends == sum((a == 7) + (b == 7) for a, b in trips) and found[7].share_within == inside / found[7].trip_ends
+    inside, ends = (sum(f(planted[a] == 2, planted[b] == 2) for a, b in trips) for f in (lambda a, b: 2 * (a and b), lambda a, b: a + b))
+    assert found[7].share_within == inside / ends
     assert found[99].share_within == 1
     assert zone_communities(spark.createDataFrame([], PAIRS)).count() == 0
 
@@ -55,11 +55,11 @@ def test_fastest_routes_equal_a_plain_search(spark):
             best[a, b] = min(best.get((a, b), 10**9), best[a, k] + best[k, b])
     found = {(r.start, r.end): r for r in fastest_routes(spark.createDataFrame([(*p, s) for p, s in legs.items()], "start int, end int, seconds int")).collect()}
     assert {pair: r.seconds for pair, r in found.items()} == best
-    assert found[100, 120].legs == 20
+    assert found[100, 120].seconds == 20 and found[100, 120].via == 101
     for (a, b), r in found.items():
         assert r.seconds == legs[a, r.via] + (best[r.via, b] if r.via != b else 0)
 
 
 def test_routes_over_the_trips(spark, small_dir):
     rows = rows_of(fastest_zone_routes_job(spark, small_dir))
-    assert all(seconds <= (direct or seconds) and (legs > 1 or via == end) for _, end, seconds, legs, via, direct in rows)
+    assert all(seconds <= (direct or seconds) and (via == end) == (seconds == direct) for _, end, seconds, via, direct in rows)
