@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.plans.workspace import shared_root
+from meterline.plans.workspace import fresh_path, shared_root
 from meterline.sources.readers import load
 
 FROM, TO = "PULocationID", "DOLocationID"
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows written and read again.  A checkpoint would hand on what the
+    planner knows of the columns, which grows from pass to pass."""
+    path = fresh_path(df.sparkSession, "zone_communities")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _merges(links: DataFrame, ends: int) -> DataFrame:
     """The groups that are joined now (``old``), with the group they become
     part of (``new``) and its ``ends``.
@@ -63,10 +71,10 @@ def zone_communities(trips: DataFrame) -> DataFrame:
         links = links.join(sizes.toDF(f"{side}_zone", f"{side}_ends"), F.col(side) == F.col(f"{side}_zone")).drop(f"{side}_zone")
     links = links.checkpoint()
     while True:
-        merges = _merges(links, ends).checkpoint()
+        merges = _stored(_merges(links, ends))
         if merges.isEmpty():
             break
-        links = _joined(links, merges).checkpoint()
+        links = _stored(_joined(links, merges))
     return (links.where("a = b").groupBy("a", "a_ends").agg(F.sum("trips").alias("trips"), F.flatten(F.collect_list("members")).alias("members"))
             .select(F.explode("members").alias("zone_id"), F.col("a").alias("community"), (2 * F.col("trips") / F.col("a_ends")).alias("share_within")))
 
