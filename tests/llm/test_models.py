@@ -88,6 +88,22 @@ def test_nearest_neighbours_recall_and_ties(spark):
     assert neighbours.nearest_neighbours(few.where("false"), few).count() == 0
 
 
+def test_vectors_apart_from_the_crowd_find_their_neighbours(spark):
+    rng = np.random.default_rng(11)
+    # nearly all vectors have close copies, but those asked for stand alone
+    points = np.repeat(rng.normal(size=(30, 24)), 200, axis=0) + 1e-6 * rng.normal(size=(6000, 24)) + 1000.0
+    points[::100] = 3 * rng.normal(size=(60, 24)) + 1000.0
+    vectors = neighbours.valid_vectors(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>"))
+    found = {}
+    for r in neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0")).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert len(found) == 60
+    for query, ids in found.items():
+        distance = neighbours.distances(points, points[query])
+        distance[query] = np.inf
+        assert ids == np.lexsort((np.arange(6000), distance))[:10].tolist()
+
+
 def test_byte_indexes_find_every_code_in_the_radius():
     rng = np.random.default_rng(5)
     codes = rng.integers(0, 256, (3000, 4), dtype=np.uint8)
