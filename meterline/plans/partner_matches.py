@@ -25,6 +25,23 @@ PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 SHARED = ["VendorID", "PULocationID", "DOLocationID"]
 MOST_APART = dt.timedelta(minutes=5)
 EPOCH = dt.datetime(1970, 1, 1)
+# Size of the table of keys that tells which metered trips may have a partner, in words of 64 bits.
+KEY_WORDS = 1 << 21
+
+
+def may_meet(rows: DataFrame, others: DataFrame, keys: list[str], words: int = KEY_WORDS) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` no row of ``others`` has.
+
+    The keys of ``others`` are marked in a bit table of bounded size that every
+    task gets, so rows are dropped before they are shuffled.  None that has a
+    match is; the fuller the table, the more of the rest stay.
+    """
+    digest = F.xxhash64(*keys)
+    word, place = F.pmod(digest, F.lit(words)), F.shiftrightunsigned(digest, 58).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    marked = others.dropna(subset=keys).select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return (rows.withColumn("_word", word).join(F.broadcast(marked), "_word")
+            .where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns))
 
 
 def possible_pairs(trips: DataFrame, partner: DataFrame, apart: dt.timedelta = MOST_APART) -> DataFrame:
@@ -33,15 +50,17 @@ def possible_pairs(trips: DataFrame, partner: DataFrame, apart: dt.timedelta = M
 
     Trips meet in slots of time as wide as the allowed difference, so a busy
     zone's trips are spread over many keys and none is compared with trips
-    further away than two slots.
+    further away than two slots.  Metered trips without a partner trip near
+    are dropped where they are read.
     """
     width = int(apart.total_seconds() * 1_000_000)
     slot = floor_div(duration_micros(wall_clock(EPOCH), PICKUP), width)
-    meters = trips.select(*SHARED, slot.alias("_slot"), F.struct(*trips.columns).alias("meter"))
     partners = partner.select("trip_ref", F.col("fare_amount").alias("partner_fare"), *SHARED, F.col(PICKUP).alias("_from"),
                               F.col(DROPOFF).alias("_to"), F.explode(F.sequence(slot - 1, slot + 1)).alias("_slot"))
+    keys = [*SHARED, "_slot"]
+    meters = may_meet(trips.withColumn("_slot", slot), partners, keys).select(*keys, F.struct(*trips.columns).alias("meter"))
     early, late = (F.abs(duration_micros(f"meter.{end}", own)) for end, own in ((PICKUP, "_from"), (DROPOFF, "_to")))
-    return (partners.join(meters, [*SHARED, "_slot"]).where((early <= width) & (late <= width))
+    return (partners.join(meters, keys).where((early <= width) & (late <= width))
             .select("trip_ref", "partner_fare", "meter", ((early + late) / 1_000_000).alias("gap_seconds")).distinct())
 
 

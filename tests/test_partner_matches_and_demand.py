@@ -104,6 +104,16 @@ def plain_split(trips, expected, cost=5.0):
     return min(b[1:] for b in best if b[0] <= least + 1e-9)[1]
 
 
+def test_trips_that_meet_no_other_are_dropped_early(spark):
+    rows = spark.range(5000).selectExpr("cast(id % 50 as int) as zone", "if(id % 7 = 0, null, id) as slot", "id")
+    others = rows.where("id % 100 = 3").select("zone", "slot")
+    matched = set(rows_of(rows.join(others, ["zone", "slot"], "left_semi").select("zone", "slot", "id")))
+    kept = set(rows_of(partner_matches.may_meet(rows, others, ["zone", "slot"])))
+    assert matched <= kept and len(kept) < len(matched) + 10
+    # a table too small for its keys drops fewer rows, but none that has a match
+    assert matched <= set(rows_of(partner_matches.may_meet(rows, others, ["zone", "slot"], words=1)))
+
+
 def test_splits_equal_trying_all():
     draw = random.Random(4)
     for _ in range(40):
