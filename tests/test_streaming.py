@@ -5,6 +5,7 @@ batch report, however the records were split."""
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -206,3 +207,6 @@ def test_stream_trip_matches_forgets_late_records(spark, small_dir, scratch):
         ts.stream_trip_matches(ts.file_stream(spark, f"{scratch}/trips", trips.schema, None),
                                ts.file_stream(spark, f"{scratch}/feed", feed_rows.schema, None), declared, run, lateness="2 hours")
     assert spark.read.parquet(run.output).where(F.year(ts.PICKUP) < 2031).isEmpty()
+    # the state is a database on disk, whose changes the checkpoint keeps, and the session's own setting stays
+    assert list(Path(run.checkpoint, "state").rglob("*.changelog")) and not list(Path(run.checkpoint, "state").rglob("*.delta"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
