@@ -32,6 +32,8 @@ TEST_START = dt.datetime(2026, 3, 25)
 TEST_END = dt.datetime(2026, 4, 1)
 MICROS_PER_MINUTE = 60_000_000.0
 SEED = 7
+# Training passes over its rows many times; one task holds about so many at most.
+TRAINING_ROWS_PER_TASK = 500_000
 
 
 def _between(start: dt.datetime, end: dt.datetime):
@@ -63,13 +65,24 @@ def trip_features(trips: DataFrame) -> DataFrame:
     )
 
 
+def spread_rows(train: DataFrame, columns: list[str]) -> DataFrame:
+    """The training rows on ``columns``, dealt evenly over more tasks when
+    there are more than one task should hold."""
+    rows = train.select(*columns)
+    count = rows.count()
+    if count <= TRAINING_ROWS_PER_TASK:
+        return rows
+    needed = -(-count // TRAINING_ROWS_PER_TASK)
+    return rows.repartition(max(needed, train.sparkSession.sparkContext.defaultParallelism))
+
+
 def _fit_predict(train: DataFrame, test: DataFrame, features: list[str], label: str, loss: str,
                  max_iter: int = 20, max_depth: int = 5) -> DataFrame:
     """Fits gradient-boosted trees on ``train`` and predicts ``test``."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol=label, lossType=loss, maxIter=max_iter, maxDepth=max_depth,
                        seed=SEED, maxBins=64)
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
+    model = Pipeline(stages=[assembler, gbt]).fit(spread_rows(train, [*features, label]))
     return model.transform(test)
 
 
@@ -79,7 +92,7 @@ def _fit_predict_linear(train: DataFrame, test: DataFrame, features: list[str],
     the training rows."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     linear = LinearRegression(featuresCol="features", labelCol=label, loss="huber", maxIter=100)
-    model = Pipeline(stages=[assembler, linear]).fit(train)
+    model = Pipeline(stages=[assembler, linear]).fit(spread_rows(train, [*features, label]))
     return model.transform(test)
 
 

@@ -21,6 +21,20 @@ def test_duration_model_beats_mean(spark, sf_dir):
     assert r.model_mae <= 0.75 * r.baseline_mae
 
 
+def test_no_task_holds_too_many_training_rows(spark, monkeypatch):
+    monkeypatch.setattr(models, "TRAINING_ROWS_PER_TASK", 100)
+    rows = spark.range(0, 5000, 1, 2).selectExpr("id", "id % 7 as label", "'x' as unused")
+    spread = models.spread_rows(rows, ["id", "label"])
+    assert spread.columns == ["id", "label"]
+    assert max(spread.rdd.glom().map(len).collect()) <= 110
+    assert spread.exceptAll(rows.drop("unused")).isEmpty() and spread.count() == 5000
+
+
+def test_few_training_rows_stay_in_place(spark):
+    rows = spark.range(0, 5000, 1, 2)
+    assert models.spread_rows(rows, ["id"]).rdd.glom().collect() == rows.rdd.glom().collect()
+
+
 def test_clusters_cover_all_zones(spark, sf_dir):
     trips = spark.read.parquet(f"{sf_dir}/trips.parquet")
     clusters = models.zone_profile_clusters(trips, k=4)
