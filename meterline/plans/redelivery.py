@@ -281,6 +281,16 @@ SPAN_END = dt.datetime(2026, 4, 1)
 COPIES_AT_ONCE = 10_000
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their number in ``_copies``.
+
+    Identical rows are brought together before they are counted.  Counting
+    within the input's partitions first would hold nearly all of their rows in
+    memory, since few are copies.
+    """
+    return rows.repartition(*rows.columns).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def validate(trips: DataFrame, zones: DataFrame, once: Column | None = None) -> DataFrame:
     """Adds ``reasons``: the rules each record fails, in :data:`REASONS` order.
 
@@ -292,7 +302,7 @@ def validate(trips: DataFrame, zones: DataFrame, once: Column | None = None) ->
     keys = keyed_lookup(zones, "LocationID", "_zone_key").select("_zone_key").where(
         F.col("_zone_key").isNotNull()).distinct().withColumn("_known", F.lit(True))
     cols = trips.columns
-    distinct = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = count_copies(trips)
     joined = distinct.join(keys, distinct["PULocationID"].cast("bigint") == keys["_zone_key"], "left").drop("_zone_key")
     pickup, dropoff, dist = F.col(PICKUP), F.col(DROPOFF), F.col("trip_distance")
     checks = [

@@ -170,3 +170,12 @@ def test_only_branches_that_differ_are_compared(spark):
     assert {r.branch for r in differing_branches(a, b, F.col("k")).collect()} == {3, 4, None, 6}
     assert sorted(map(str, table_diff_by_digest(a, b, F.col("k")).collect())) == sorted(map(str, compare.table_diff(a, b).collect()))
     assert differing_branches(a, a, F.col("k")).isEmpty() and table_diff_by_digest(a.limit(0), a, F.col("k")).count() == 7
+
+
+def test_copies_are_counted_after_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, 0.0), (1, -0.0), (1, None), (1, None), (2, 0.5)], "a int, b double").repartition(3)
+    counted = redelivery.count_copies(rows)
+    assert sorted((r.a, r.b, r._copies) for r in counted.collect() if r.b is not None) == [(1, 0.0, 2), (2, 0.5, 1)]
+    assert [r._copies for r in counted.where("b is null").collect()] == [2]
+    plan = counted._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
